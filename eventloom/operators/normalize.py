@@ -22,8 +22,12 @@ ANALYTICS = "analytics"
 SKIP_RECORD = "skip_record"
 STOP_MEMBER = "stop_member"
 
-_NULL_STR = F.lit(None).cast("string")
-_NULL_MONEY = F.lit(None).cast(schemas.MONEY)
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
+
+
+def _null_money() -> Column:
+    return F.lit(None).cast(schemas.MONEY)
 
 
 # Billing rows -------------------------------------------------------------------
@@ -51,7 +55,7 @@ def _subscription_event_columns(user_id: Column) -> list[Column]:
     return [
         F.lit(SUBSCRIPTION).alias("source"),
         F.col("source_file"),
-        _NULL_STR.alias("member"),
+        _null_str().alias("member"),
         F.col("record_index"),
         user_id.alias("user_id"),
         F.col("Event_Name").alias("event_name"),
@@ -60,7 +64,7 @@ def _subscription_event_columns(user_id: Column) -> list[Column]:
         F.col("_total").alias("profile_total_revenue_usd"),
         F.col("cancellation_reason"),
         F.col("vendor_product_id"),
-        _NULL_STR.alias("event_parameters"),
+        _null_str().alias("event_parameters"),
         F.col("_ts").alias("event_ts"),
     ]
 
@@ -140,11 +144,11 @@ def analytics_event_columns(flatten: bool = True) -> list[Column]:
         R.json_string_field(F.col("parsed"), "$.user_id").alias("user_id"),
         R.json_string_field(F.col("parsed"), "$.event_name").alias("event_name"),
         F.col("micros").alias("event_datetime"),
-        _NULL_MONEY.alias("proceeds_usd"),
-        _NULL_MONEY.alias("profile_total_revenue_usd"),
-        _NULL_STR.alias("cancellation_reason"),
-        _NULL_STR.alias("vendor_product_id"),
-        (R.flattened_json("parsed") if flatten else _NULL_STR).alias("event_parameters"),
+        _null_money().alias("proceeds_usd"),
+        _null_money().alias("profile_total_revenue_usd"),
+        _null_str().alias("cancellation_reason"),
+        _null_str().alias("vendor_product_id"),
+        (R.flattened_json("parsed") if flatten else _null_str()).alias("event_parameters"),
         F.timestamp_micros(F.col("micros")).alias("event_ts"),
     ]
 
@@ -161,7 +165,7 @@ def quarantine_analytics(records: DataFrame, mode: str = SKIP_RECORD) -> DataFra
     the first bad record of each member is reported.
     """
     checked = check_analytics_records(records)
-    cols = ["source_file", "member", "record_index", _NULL_STR.alias("row"), "error"]
+    cols = ["source_file", "member", "record_index", _null_str().alias("row"), "error"]
     if mode == SKIP_RECORD:
         return checked.where(F.col("error").isNotNull()).select(*cols)
     if mode == STOP_MEMBER:
@@ -171,7 +175,7 @@ def quarantine_analytics(records: DataFrame, mode: str = SKIP_RECORD) -> DataFra
         first = bad.groupBy("source_file", "member").agg(
             F.min(F.struct("record_index", "error")).alias("first"))
         return first.select("source_file", "member", F.col("first.record_index").alias("record_index"),
-                            _NULL_STR.alias("row"), F.col("first.error").alias("error"))
+                            _null_str().alias("row"), F.col("first.error").alias("error"))
     raise ValueError(f"unknown quarantine mode {mode!r}")
 
 
@@ -193,7 +197,7 @@ def unified_events(subscription_rows: DataFrame, analytics_records: DataFrame,
 def error_rows(subscription_rows: DataFrame, analytics_records: DataFrame, mode: str = SKIP_RECORD) -> DataFrame:
     """Every rejected row of both feeds: source, lineage, row text (billing only) and error code."""
     sub = quarantine_subscription(subscription_rows).select(
-        F.lit(SUBSCRIPTION).alias("source"), "source_file", _NULL_STR.alias("member"),
+        F.lit(SUBSCRIPTION).alias("source"), "source_file", _null_str().alias("member"),
         "record_index", "row", "error")
     ana = quarantine_analytics(analytics_records, mode).select(
         F.lit(ANALYTICS).alias("source"), "source_file", "member", "record_index", "row", "error")
