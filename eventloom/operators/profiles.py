@@ -165,6 +165,7 @@ def finish_profiles(state: DataFrame) -> DataFrame:
         kept("revenue_w").cast(schemas.MONEY).alias("profile_total_revenue_usd"),
         kept("reason_w").alias("cancellation_reason"),
         kept("state_w").alias("state"),
+        F.col("creation.o.event_ts").alias("created_at"),
     )
 
 
@@ -198,9 +199,14 @@ def build_profiles(subscription_events: DataFrame, valid_analytics: DataFrame) -
     ``subscription_events`` are normalized billing events; ``valid_analytics`` the
     checked analytics records (``normalize.valid_analytics``).
     """
+    return profiles_with_creation_time(subscription_events, valid_analytics).select(*schemas.PROFILE_COLUMNS)
+
+
+def profiles_with_creation_time(subscription_events: DataFrame, valid_analytics: DataFrame) -> DataFrame:
+    """``build_profiles`` plus ``created_at``, the time of the creating event."""
     state = profile_state(all_creations(subscription_events, valid_analytics),
                           all_writes(subscription_events, valid_analytics))
-    return finish_profiles(state).select(*schemas.PROFILE_COLUMNS)
+    return finish_profiles(state)
 
 
 def state_summary(profiles: DataFrame) -> DataFrame:

@@ -228,3 +228,114 @@ WHERE event_name IS NULL OR event_name NOT IN ('first_open', 'first_event', 'sub
       'non_subscription_purchase', 'subscription_renewed', 'subscription_cancelled', 'subscription_expired')
 GROUP BY event_name
 """
+
+DAILY_ACTIVE_USERS = VALID_EVENTS + """
+SELECT CAST(event_ts AS DATE) AS event_date, count(DISTINCT user_id) AS active_users, count(*) AS events,
+       count(*) FILTER (WHERE user_id IS NULL) AS anonymous_events
+FROM ana_events GROUP BY 1
+"""
+
+DAILY_EVENT_COUNTS = VALID_EVENTS + """
+SELECT CAST(event_ts AS DATE) AS event_date, source, event_name, count(*) AS events,
+       count(DISTINCT user_id) AS users
+FROM all_events GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_PRODUCT_DAILY = VALID_EVENTS + """
+SELECT CAST(event_ts AS DATE) AS event_date, vendor_product_id, count(*) AS purchases,
+       CAST(sum(proceeds_usd) AS DECIMAL(38, 9)) AS proceeds, count(DISTINCT user_id) AS users
+FROM sub_events
+WHERE event_name IN ('subscription_started', 'subscription_renewed', 'non_subscription_purchase')
+GROUP BY 1, 2
+"""
+
+CANCELLATION_REASON_COUNTS = VALID_EVENTS + """
+SELECT cancellation_reason, count(*) AS cancellations, count(DISTINCT user_id) AS users
+FROM sub_events WHERE event_name = 'subscription_cancelled' GROUP BY 1
+"""
+
+INSTALL_COHORT_RETENTION = VALID_EVENTS + PROFILES + """,
+cohorts AS (SELECT user_id, CAST(created_at AS DATE) AS cohort_date FROM profiles),
+sizes AS (SELECT cohort_date, count(*) AS cohort_users FROM cohorts GROUP BY 1),
+active AS (SELECT DISTINCT user_id, CAST(event_ts AS DATE) AS d FROM ana_events WHERE user_id IS NOT NULL)
+SELECT c.cohort_date, CAST(date_diff('day', c.cohort_date, a.d) AS INTEGER) AS day_n, s.cohort_users,
+       count(*) AS active_users
+FROM cohorts c JOIN active a USING (user_id) JOIN sizes s USING (cohort_date)
+WHERE date_diff('day', c.cohort_date, a.d) BETWEEN 0 AND 30
+GROUP BY 1, 2, 3
+"""
+
+TIME_TO_FIRST_PURCHASE = VALID_EVENTS + PROFILES + """
+SELECT p.user_id, p.created_at, min(e.event_ts) AS first_purchase_at,
+       CAST(floor((epoch_us(min(e.event_ts)) - epoch_us(p.created_at)) / 1000000.0) AS BIGINT) AS seconds
+FROM profiles p JOIN sub_events e ON e.user_id = p.user_id
+WHERE e.event_name IN ('subscription_started', 'non_subscription_purchase')
+  AND e.event_ts >= date_trunc('minute', p.created_at)
+GROUP BY p.user_id, p.created_at
+"""
+
+TRIAL_CONVERSION = VALID_EVENTS + """,
+trials AS (
+  SELECT user_id, vendor_product_id, min(event_ts) AS trial_ts FROM sub_events
+  WHERE event_name = 'trial_started' AND user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT t.vendor_product_id, count(*) AS trial_users,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM sub_events s WHERE s.event_name = 'subscription_started' AND s.user_id = t.user_id
+           AND s.vendor_product_id IS NOT DISTINCT FROM t.vendor_product_id
+           AND s.event_ts BETWEEN t.trial_ts AND t.trial_ts + INTERVAL 604800 SECOND)) AS converted_users
+FROM trials t GROUP BY 1
+"""
+
+TOP_USERS_BY_EVENTS = VALID_EVENTS + """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank, user_id, count(*) AS events
+FROM ana_events WHERE user_id IS NOT NULL GROUP BY user_id
+ORDER BY events DESC, user_id LIMIT 100
+"""
+
+APP_VERSION_ADOPTION = VALID_EVENTS + """
+SELECT CAST(event_ts AS DATE) AS event_date, json_extract_string(record, '$.app_info.version') AS app_version,
+       count(DISTINCT user_id) AS users, count(*) AS events
+FROM ana_events GROUP BY 1, 2
+"""
+
+ORPHAN_EVENTS_BY_SOURCE = VALID_EVENTS + PROFILES + """
+SELECT e.source, count(*) AS events,
+       count(*) FILTER (WHERE p.user_id IS NULL) AS orphan_events,
+       count(DISTINCT e.user_id) FILTER (WHERE p.user_id IS NULL) AS orphan_users
+FROM all_events e LEFT JOIN profiles p ON p.user_id = e.user_id
+GROUP BY 1
+"""
+
+PROFILE_REVENUE_RECONCILIATION = VALID_EVENTS + PROFILES + """
+SELECT p.user_id, p.profile_total_revenue_usd, count(*) AS purchases,
+       CAST(sum(e.proceeds_usd) AS DECIMAL(38, 9)) AS proceeds_sum
+FROM profiles p JOIN sub_events e ON e.user_id = p.user_id
+WHERE e.event_name IN ('subscription_started', 'subscription_renewed', 'non_subscription_purchase')
+GROUP BY 1, 2
+"""
+
+FILE_INGEST_AUDIT = VALID_EVENTS + """
+SELECT source_file, source, count(*) AS records, count(*) FILTER (WHERE error IS NULL) AS valid,
+       count(*) FILTER (WHERE error IS NOT NULL) AS rejected, min(ts) FILTER (WHERE error IS NULL) AS min_event_ts,
+       max(ts) FILTER (WHERE error IS NULL) AS max_event_ts
+FROM (SELECT source_file, 'subscription' AS source, error, CAST(ts AS TIMESTAMP) AS ts FROM sub_flagged
+      UNION ALL
+      SELECT source_file, 'analytics', error, make_timestamp(micros) FROM ana_flagged)
+GROUP BY 1, 2
+"""
+
+ERROR_SUMMARY_BY_CODE = VALID_EVENTS + """
+SELECT source, error, count(*) AS errors, count(DISTINCT source_file) AS files
+FROM (SELECT 'subscription' AS source, source_file, error FROM sub_flagged WHERE error IS NOT NULL
+      UNION ALL SELECT 'analytics', source_file, error FROM ana_flagged WHERE error IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT = VALID_EVENTS + """,
+latest AS (SELECT source_file, max(event_ts) AS latest FROM all_events GROUP BY 1)
+SELECT e.source, CAST(e.event_ts AS DATE) AS event_date, count(*) AS events,
+       count(*) FILTER (WHERE epoch_us(e.event_ts) < epoch_us(l.latest) - 86400000000) AS late_events
+FROM all_events e JOIN latest l USING (source_file)
+GROUP BY 1, 2
+"""
