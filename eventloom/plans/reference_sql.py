@@ -339,3 +339,67 @@ SELECT e.source, CAST(e.event_ts AS DATE) AS event_date, count(*) AS events,
 FROM all_events e JOIN latest l USING (source_file)
 GROUP BY 1, 2
 """
+
+# Billing events of users matched by their own user_id, latest per user (for the snapshot updates).
+_STORED_LATEST = VALID_EVENTS + """,
+stored AS (
+  SELECT raw_user_id AS user_id, event_name, vendor_product_id, profile_total_revenue_usd, cancellation_reason,
+         struct_pack(t := event_ts, f := source_file, i := record_index) AS o
+  FROM sub_events WHERE raw_user_id IS NOT NULL
+),
+latest AS (
+  SELECT user_id, event_name, arg_max_null(struct_pack(o := o, p := vendor_product_id, r := profile_total_revenue_usd,
+                                                   c := cancellation_reason), o) AS last
+  FROM stored GROUP BY user_id, event_name
+)
+"""
+
+APPLY_PURCHASES = VALID_EVENTS + """,
+stored AS (
+  SELECT raw_user_id AS user_id, vendor_product_id, profile_total_revenue_usd,
+         struct_pack(t := event_ts, f := source_file, i := record_index) AS o
+  FROM sub_events WHERE raw_user_id IS NOT NULL
+    AND event_name IN ('subscription_started', 'non_subscription_purchase')
+),
+latest AS (
+  SELECT user_id, arg_max_null(struct_pack(o := o, p := vendor_product_id, r := profile_total_revenue_usd), o) AS last
+  FROM stored GROUP BY user_id
+)
+SELECT l.user_id, l.last.p AS state, l.last.r AS profile_total_revenue_usd
+FROM latest l JOIN profile_snapshot s USING (user_id) WHERE l.last.o.t > s.updated_at
+"""
+
+APPLY_EXPIRATIONS = _STORED_LATEST + """
+SELECT l.user_id, 'Expired' AS state
+FROM latest l JOIN profile_snapshot s USING (user_id)
+WHERE l.event_name = 'subscription_expired' AND l.last.o.t > s.updated_at
+"""
+
+APPLY_CANCELLATIONS = _STORED_LATEST + """
+SELECT l.user_id, 'Cancelled' AS state
+FROM latest l JOIN profile_snapshot s USING (user_id)
+WHERE l.event_name = 'subscription_cancelled' AND l.last.o.t > s.updated_at
+"""
+
+APPLY_RENEWALS = _STORED_LATEST + """
+SELECT l.user_id, l.last.r AS profile_total_revenue_usd, s.state
+FROM latest l JOIN profile_snapshot s USING (user_id)
+WHERE l.event_name = 'subscription_renewed' AND l.last.o.t > s.updated_at
+"""
+
+APPLY_CANCELLATION_REASONS = _STORED_LATEST + """
+SELECT l.user_id, l.last.c AS cancellation_reason
+FROM latest l JOIN profile_snapshot s USING (user_id)
+WHERE l.event_name = 'subscription_cancelled' AND l.last.o.t > s.updated_at
+"""
+
+INSERT_PROFILES = VALID_EVENTS + PROFILES.replace(
+    "  UNION ALL\n  SELECT user_id, struct_pack(t := event_ts, f := source_file, m := coalesce(member, ''), i := record_index),\n"
+    "         NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL\n  FROM sub_events\n"
+    "  WHERE event_name IN ('first_open', 'first_event') AND user_id IS NOT NULL\n", "") + """
+SELECT c.user_id, c.a.city AS city, c.a.region AS region, c.a.country AS country, c.a.os AS os,
+       c.a.app_version AS app_version, c.a.install_date AS install_date, c.a.device AS device,
+       c.a.os_version AS os_version, CAST(NULL AS DECIMAL(38, 9)) AS profile_total_revenue_usd,
+       CAST(NULL AS VARCHAR) AS cancellation_reason, CAST(NULL AS VARCHAR) AS state
+FROM created c WHERE c.user_id NOT IN (SELECT user_id FROM profile_snapshot)
+"""
