@@ -12,7 +12,10 @@ Jobs receive a session they did not build, so each entry point calls
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -26,13 +29,40 @@ _SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the runtime SQL settings the jobs need; returns the same session."""
+    """Apply the runtime SQL settings the jobs need and make the package importable
+    on executors; returns the same session."""
     for key, value in _SETTINGS.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the session's Python files, once per application.
+
+    Jobs that unpack archives and CSV files run package code inside tasks; this is
+    the ``--py-files`` step done from the session, for deployments that have not
+    installed the package on the executors.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="eventloom-pkg-"), "eventloom.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("eventloom", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
