@@ -403,3 +403,23 @@ SELECT c.user_id, c.a.city AS city, c.a.region AS region, c.a.country AS country
        CAST(NULL AS VARCHAR) AS cancellation_reason, CAST(NULL AS VARCHAR) AS state
 FROM created c WHERE c.user_id NOT IN (SELECT user_id FROM profile_snapshot)
 """
+
+SESSIONIZE_EVENTS = VALID_EVENTS + """,
+ordered AS (
+  SELECT user_id, event_ts,
+         CASE WHEN lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) IS NULL
+                OR epoch_us(event_ts) - epoch_us(lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts)) > 1800000000
+              THEN 1 ELSE 0 END AS start
+  FROM ana_events WHERE user_id IS NOT NULL
+),
+numbered AS (
+  SELECT user_id, event_ts,
+         sum(start) OVER (PARTITION BY user_id ORDER BY event_ts, start DESC ROWS UNBOUNDED PRECEDING) AS session_index
+  FROM ordered
+)
+SELECT user_id, CAST(session_index AS BIGINT) AS session_index, min(event_ts) AS session_start,
+       max(event_ts) AS session_end, count(*) AS events
+FROM numbered GROUP BY 1, 2
+"""
+
+INCREMENTAL_PROFILE_BUILD = BUILD_PROFILES
