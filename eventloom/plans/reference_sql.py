@@ -423,3 +423,13 @@ FROM numbered GROUP BY 1, 2
 """
 
 INCREMENTAL_PROFILE_BUILD = BUILD_PROFILES
+STREAM_SESSIONS = SESSIONIZE_EVENTS
+
+STREAM_EVENT_COUNTS_HOURLY = VALID_EVENTS + """
+SELECT date_trunc('hour', event_ts) AS window_start, event_name, count(*) AS events
+FROM ana_events GROUP BY 1, 2
+"""
+
+STREAM_DEDUPE_MESSAGES = """
+SELECT DISTINCT message_id, publish_time, data FROM trigger_messages
+"""
