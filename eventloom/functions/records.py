@@ -1,17 +1,20 @@
 """Column functions over analytics JSON records, parsed once into a variant.
 
 A record is parsed with ``try_parse_json``; every field read afterwards works on
-the binary variant, so the JSON text is scanned only once per record.
+the binary variant. Flattening a whole record for ``event_parameters`` keeps
+document order (a later leaf wins a path collision), which a variant does not
+record, so it runs as an Arrow-batched pandas UDF over the record text: a short
+recursive helper, several times faster here than higher-order functions.
 """
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Objects nested deeper than this are not expanded further by ``flatten_variant``.
-MAX_FLATTEN_DEPTH = 32
-
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -57,39 +60,49 @@ def event_micros(parsed: Column) -> Column:
             .when((kind == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
 
 
-_FLATTEN_SQL = """
-aggregate(sequence(1, {depth}), array(named_struct('prefix', '', 'node', {v}, 'leaf', false)),
-  (acc, i) -> IF(forall(acc, e -> e.leaf), acc, flatten(transform(acc, e ->
-    CASE
-      WHEN e.leaf THEN array(e)
-      WHEN try_cast(e.node AS map<string, variant>) IS NOT NULL THEN
-        transform(map_entries(try_cast(e.node AS map<string, variant>)),
-                  kv -> named_struct('prefix', concat(e.prefix, kv.key, '_'), 'node', kv.value, 'leaf', false))
-      WHEN try_cast(e.node AS array<variant>) IS NOT NULL THEN
-        transform(try_cast(e.node AS array<variant>),
-                  (x, pos) -> named_struct('prefix', concat(e.prefix, cast(pos AS string), '_'), 'node', x, 'leaf', false))
-      ELSE array(named_struct('prefix', e.prefix, 'node', e.node, 'leaf', true))
-    END))))
-"""
+def flatten_document(doc) -> dict:
+    """Flatten a parsed JSON document into {path: leaf}.
 
+    Object keys are joined with '_', array elements add their 0-based position, empty
+    objects and arrays vanish, a top-level scalar gets the path ''. When two leaves
+    give the same path, the later one in the document wins.
+    """
+    out: dict = {}
 
-def flatten_variant(parsed_col: str, depth: int = MAX_FLATTEN_DEPTH) -> Column:
-    """Flatten a parsed document into a map of path -> leaf variant.
+    def walk(node, prefix: str) -> None:
+        if isinstance(node, dict):
+            for key, value in node.items():
+                walk(value, prefix + key + "_")
+        elif isinstance(node, list):
+            for pos, value in enumerate(node):
+                walk(value, prefix + str(pos) + "_")
+        else:
+            out[prefix[:-1]] = node
 
-    Object keys are joined with '_', an array element adds its 0-based position as
-    a segment, leaves keep their type (JSON nulls included), empty objects and
-    arrays vanish and a top-level scalar gets the path ''. Runs as higher-order
-    functions in the JVM, one pass per nesting level, with no shuffle.
-    """
-    leaves = F.expr(_FLATTEN_SQL.format(depth=depth, v=f"`{parsed_col}`"))
-    # Every prefix ends with the separator that would precede a child; drop it.
-    entries = F.transform(leaves, lambda e: F.struct(
-        F.regexp_replace(e["prefix"], "_$", "").alias("path"),
-        e["node"].alias("value"),
-    ))
-    return F.map_from_entries(entries)
-
-
-def flattened_json(parsed_col: str) -> Column:
-    """The flattened document as JSON object text (keys sorted)."""
-    return F.to_json(flatten_variant(parsed_col))
+    walk(doc, "")
+    return out
+
+
+def _flattened_text(text):
+    if text is None:
+        return None
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        return None
+    return json.dumps(flatten_document(doc), ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+
+
+def _flatten_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(_flattened_text)
+
+
+def flattened_record(text: Column) -> Column:
+    """JSON object text of each record flattened (keys sorted, compact); null when the
+    text is not JSON. A pandas UDF over Arrow batches of records."""
+    return F.pandas_udf(_flatten_batch, "string")(text)
+
+
+def flattened_json(parsed_col: str, text_col: str = "record") -> Column:
+    """The flattened record as JSON object text, for records that parsed."""
+    return F.when(F.col(parsed_col).isNotNull(), flattened_record(F.col(text_col)))

@@ -61,8 +61,8 @@ def flatten_event_records(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = (_distinct_positions(records)
               .withColumn("parsed", R.parse_record(F.col("record")))
               .where(F.col("parsed").isNotNull()))
-    pairs = parsed.select("source_file", "member", "record_index",
-                          F.explode(R.flatten_variant("parsed")).alias("path", "leaf"))
+    leaves = F.from_json(R.flattened_record(F.col("record")), "map<string,variant>")
+    pairs = parsed.select("source_file", "member", "record_index", F.explode(leaves).alias("path", "leaf"))
     return pairs.select("source_file", "member", "record_index", "path", F.to_json("leaf").alias("value"))
 
 

@@ -21,11 +21,21 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` below ``base_dir``; known tables use their declared schema."""
+    """Read table ``name`` below ``base_dir``; known tables use their declared schema.
+
+    A table stored in fewer splits than the cluster has cores (one small file) is
+    spread round-robin so that parsing runs on every core; large tables keep their
+    scan splits and are not reshuffled. Object listings are spread per object later.
+    """
     reader = spark.read
     if name in _DECLARED:
         reader = reader.schema(_DECLARED[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if name != "landed_objects":
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

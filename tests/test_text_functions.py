@@ -80,6 +80,7 @@ def test_flatten(spark):
         '{"a":[],"b":{},"c":true}': {"c": True},
         '{"a":[[1,2],[3]]}': {"a_0_0": 1, "a_0_1": 2, "a_1_0": 3},
         '{"a":{"b":1},"a_b":2}': {"a_b": 2},
+        '{"a_b":2,"a":{"b":1}}': {"a_b": 1},
         "7": {"": 7},
         "{}": {},
         '{"k":"v","k":"w"}': {"k": "w"},
@@ -87,5 +88,5 @@ def test_flatten(spark):
     }
     import json
     df = spark.createDataFrame([(k,) for k in cases], "t string").withColumn("p", R.parse_record(F.col("t")))
-    got = [json.loads(r[0]) for r in df.select(R.flattened_json("p")).collect()]
+    got = [json.loads(r[0]) for r in df.select(R.flattened_json("p", "t")).collect()]
     assert dict(zip(cases, got)) == cases
