@@ -102,7 +102,9 @@ def check_analytics_records(records: DataFrame) -> DataFrame:
     error is bad_json when the text is not a JSON object and bad_timestamp when
     event_timestamp is missing, null or not an integer; null for valid records.
     """
-    parsed = records.withColumn("parsed", R.parse_record(F.col("record")))
+    # The variant comes out of a one-element generator: later filters on it then stay
+    # above it instead of being rewritten onto the raw text, so each record is parsed once.
+    parsed = records.select("*", F.inline(F.array(F.struct(R.parse_record(F.col("record")).alias("parsed")))))
     is_object = R.is_json_object(F.col("record"), F.col("parsed"))
     with_time = parsed.withColumn("micros", F.when(is_object, R.event_micros(F.col("parsed"))))
     return with_time.withColumn(

@@ -202,10 +202,42 @@ def build_profiles(subscription_events: DataFrame, valid_analytics: DataFrame) -
     return profiles_with_creation_time(subscription_events, valid_analytics).select(*schemas.PROFILE_COLUMNS)
 
 
+def _rows_of(events: DataFrame, static: list[Column] | None) -> DataFrame:
+    """Creation and write rows of one feed in the aggregate's layout, in one projection."""
+    action = F.col("action")
+    statics = static if static is not None else [
+        F.lit(None).cast("bigint" if s == "install_date" else "string").alias(s) for s in STATIC_COLUMNS]
+    return (events.where(F.col("user_id").isNotNull() & F.col("action").isNotNull())
+            .select(*ORDER_FIELDS, "user_id", "action",
+                    F.when(action == PURCHASE, F.col("vendor_product_id"))
+                     .when(action == CANCEL, F.lit("Cancelled"))
+                     .when(action == EXPIRE, F.lit("Expired")).alias("new_state"),
+                    F.when(action != CREATE, F.col("profile_total_revenue_usd")).alias("new_revenue"),
+                    F.when(action != CREATE, F.col("cancellation_reason")).alias("new_reason"),
+                    *statics))
+
+
+def profile_rows(subscription_events: DataFrame, valid_analytics: DataFrame) -> DataFrame:
+    """Every creation and write of both feeds, each feed read in a single pass."""
+    billing = subscription_events.withColumn("action", action_of(F.col("event_name")))
+    parsed = F.col("parsed")
+    name = R.json_string_field(parsed, "$.event_name")
+    analytics = (valid_analytics
+                 .select(F.timestamp_micros("micros").alias("event_ts"), "source_file", "member", "record_index",
+                         R.json_string_field(parsed, "$.user_id").alias("user_id"),
+                         action_of(name).alias("action"), "parsed",
+                         F.lit(None).cast("string").alias("vendor_product_id"),
+                         F.lit(None).cast(schemas.MONEY).alias("profile_total_revenue_usd"),
+                         F.lit(None).cast("string").alias("cancellation_reason")))
+    created = F.col("action") == CREATE
+    static = [F.when(created, c) for c in static_attributes(parsed)]
+    static = [col.alias(n) for col, n in zip(static, STATIC_COLUMNS)]
+    return _rows_of(billing, None).unionByName(_rows_of(analytics, static))
+
+
 def profiles_with_creation_time(subscription_events: DataFrame, valid_analytics: DataFrame) -> DataFrame:
     """``build_profiles`` plus ``created_at``, the time of the creating event."""
-    state = profile_state(all_creations(subscription_events, valid_analytics),
-                          all_writes(subscription_events, valid_analytics))
+    state = profile_rows(subscription_events, valid_analytics).groupBy("user_id").agg(*profile_state_aggregates())
     return finish_profiles(state)
 
 
