@@ -33,13 +33,16 @@ def subwords(buckets: int) -> Features:
     return of
 
 
-def plain_words(buckets: int) -> Features:
-    """A word in lower case, without the punctuation around it."""
-    return lambda word, repeats: [crc32(word.lower().strip(".,;:!?\"'()*#$%&|").encode()) % buckets]
+def stems(buckets: int) -> Features:
+    """A word in lower case without the punctuation around it, and its first 4 to 7 letters."""
+    def of(word: str, repeats: bool) -> list[int]:
+        plain = word.lower().strip(".,;:!?\"'()*#$%&|")
+        return [crc32(plain.encode()) % buckets] + [crc32(f"{plain[:n]}-".encode()) % buckets for n in range(4, min(8, len(plain)))]
+    return of
 
 
-def feature_rows(docs: DataFrame, of: Features) -> DataFrame:
-    """``label, ids, shares``: each text's features and their shares, for fitting."""
+def feature_rows(docs: DataFrame, of: Features, mean: bool = True) -> DataFrame:
+    """``label, ids, shares``: each text's features and their shares (or else counts), for fitting."""
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, shares = [], []
@@ -49,7 +52,7 @@ def feature_rows(docs: DataFrame, of: Features) -> DataFrame:
                     for f in of(word, repeats):
                         total[f] = total.get(f, 0) + n
                 ids.append(np.fromiter(total, np.int32, len(total)))
-                shares.append(np.fromiter(total.values(), np.float32, len(total)) / max(1, sum(total.values())))
+                shares.append(np.fromiter(total.values(), np.float32, len(total)) / (max(1, sum(total.values())) if mean else 1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], ["label", "ids", "shares"])
 
     return docs.select(F.col("label").cast("int"), "text").mapInArrow(per_batch, "label int, ids array<int>, shares array<float>")
@@ -63,17 +66,24 @@ def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return table["label"].to_numpy(), np.concatenate(([0], np.cumsum(sizes))), flat("ids", np.int32), flat("shares", np.float32)
 
 
-def scored(docs: DataFrame, of: Features, weights: np.ndarray, bias: float) -> DataFrame:
-    """``doc_id, score`` for every row: the logistic of ``bias`` plus the mean weight of the whole
-    text's features. A text without words scores by the bias alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float64))
+class _Sparse(dict):
+    """Weights that are zero unless given."""
+
+    def __missing__(self, feature: int) -> float:
+        return 0.0
+
+
+def scored(docs: DataFrame, of: Features, weights: list[float] | dict[int, float], bias: float, mean: bool = True) -> DataFrame:
+    """``doc_id, score`` for every row: the logistic of ``bias`` plus the mean (or else the sum) of
+    the weights of the whole text's features. A text without words scores by the bias alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value, known = shared.value, {}
+        weight, known = (_Sparse(shared.value) if isinstance(shared.value, dict) else shared.value).__getitem__, {}
 
         def learn(pair: tuple[str, bool]) -> tuple[float, int]:
             ids = of(*pair)
-            known[pair] = got = (float(value[ids].sum()) if len(ids) > 1 else float(value[ids[0]]), len(ids))
+            known[pair] = got = (sum(map(weight, ids)), len(ids))
             return got
 
         for batch in batches:
@@ -84,7 +94,7 @@ def scored(docs: DataFrame, of: Features, weights: np.ndarray, bias: float) -> D
                     part, size = known.get(pair) or learn(pair)
                     total += part
                     n += size
-                scores.append(total / max(1, n) + bias)
+                scores.append(total / (max(1, n) if mean else 1) + bias)
                 if len(known) > KNOWN_WORDS:
                     known.clear()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(scores, -30, 30))), pa.float64())], ["doc_id", "score"])

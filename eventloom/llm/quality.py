@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.features import collected, feature_rows, scored, subwords
 
-FIT_ROWS = 4000   # labelled documents that a model is fitted on, at most
+FIT_ROWS = 2000   # labelled documents that a model is fitted on, at most
 BUCKETS = 1 << 16
 SIZE = 8          # numbers of a vector
-EPOCHS = 12
+EPOCHS = 8
 BATCH = 32
 RATE = 2.0
 
@@ -60,4 +60,4 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROW
     features = subwords(BUCKETS)
     labels, starts, ids, shares = collected(feature_rows(sample, features))
     weights, bias = fit(labels, starts, ids, shares) if len(labels) else (np.zeros(BUCKETS), 0.0)
-    return scored(docs, features, weights, bias)
+    return scored(docs, features, weights.tolist(), bias)

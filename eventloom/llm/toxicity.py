@@ -12,46 +12,56 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.features import collected, feature_rows, plain_words, scored
+from eventloom.llm.features import collected, feature_rows, scored, stems
 
 FIT_ROWS = 4000    # toxic documents, and as many unlabelled ones, that a model is fitted on at most
-BUCKETS = 1 << 17
-EPOCHS = 40
-BATCH = 256
+HASHES = 1 << 31   # far more than there are words, so that no word shares a weight
+STEPS = 400
 RATE = 0.05
-SCALE = 100.0      # word shares are small; weights are learned on this scale
-LEAST_TEXTS = 4    # toxic texts of the sample that a word must occur in to count
+PURE = 0.3         # estimated share of toxic texts among those with a word, at least
+LEAST_SHARE = 0.03 # of the toxic texts that a word or stem must occur in; copies of one text fall short
+MOST = 5           # occurrences of a word in one text that fitting counts
+SIGNIFICANT = 4.0  # standard errors by which a word must be more frequent among toxic texts
 
 
-def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, shares: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Weight per feature and bias, from rows labelled 1 (toxic) or 0 (unlabelled)."""
-    rng = np.random.default_rng(0)
-    sizes = np.diff(starts)
-    toxic, rest = np.flatnonzero((labels == 1) & (sizes > 0)), np.flatnonzero((labels == 0) & (sizes > 0))
-    common = np.bincount(ids[np.repeat(labels == 1, sizes)], minlength=BUCKETS) >= min(LEAST_TEXTS, max(1, len(toxic) // 8))
-    weights, bias = np.zeros(BUCKETS), np.log(prior / (1 - prior))
-    speed, square, steps = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1), 0
-    rounds = max(1, len(rest) // BATCH)
-    for _ in range(EPOCHS if len(toxic) and len(rest) else 0):
-        for own in np.array_split(rng.permutation(rest), rounds):
-            known = rng.choice(toxic, min(len(toxic), len(own)), replace=False)
-            rows = np.concatenate((known, own))
-            place = np.concatenate([np.arange(starts[r], starts[r + 1]) for r in rows])
-            f, x = ids[place], shares[place] * SCALE * common[ids[place]]
-            first = np.cumsum(sizes[rows]) - sizes[rows]
-            chance = 1 / (1 + np.exp(-np.clip(np.add.reduceat(weights[f] * x, first) + bias, -30, 30)))
-            p, u = chance[:len(known)], chance[len(known):]
-            # Log loss: -log(chance) if toxic, -log(1 - chance) if clean.
-            clean_risk = -np.log1p(-u + 1e-9).mean() + prior * np.log1p(-p + 1e-9).mean()
-            back = np.concatenate((-prior * p / len(p), u / len(u)))
-            back = back + np.concatenate((-prior * (1 - p) / len(p), np.zeros(len(u)))) if clean_risk >= 0 else -back
-            slope = np.append(np.bincount(f, x * np.repeat(back, sizes[rows]), BUCKETS) + 1e-5 * weights, back.sum())
-            steps += 1
-            speed, square = 0.9 * speed + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
-            move = RATE * speed / (1 - 0.9 ** steps) / (np.sqrt(square / (1 - 0.999 ** steps)) + 1e-8)
-            weights -= move[:-1]
-            bias -= move[-1]
-    return weights * common * SCALE, float(bias)
+def _telling(labels: np.ndarray, of: np.ndarray, column: np.ndarray, prior: float) -> np.ndarray:
+    """Columns that occur in significantly more of the toxic texts than of the unlabelled ones."""
+    toxic, rest = max(1, int((labels == 1).sum())), max(1, int((labels == 0).sum()))
+    in_toxic, in_all = np.bincount(column[labels[of] == 1], minlength=column.max(initial=0) + 1), np.bincount(column)
+    share = (in_all + 1) / (toxic + rest + 2)
+    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / rest))
+    a, b = in_toxic / toxic, (in_all - in_toxic) / rest
+    return np.flatnonzero((a - b > SIGNIFICANT * error) & (prior * a > PURE * b) & (a > LEAST_SHARE))
+
+
+def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndarray, prior: float) -> tuple[dict[int, float], float]:
+    """Weights of the telling words and bias, from rows labelled 1 (toxic) or 0 (unlabelled)."""
+    bias = float(np.log(prior / (1 - prior)))
+    if not len(ids):
+        return {}, bias
+    of = np.repeat(np.arange(len(labels)), np.diff(starts))
+    words, word = np.unique(ids, return_inverse=True)
+    telling = _telling(labels, of, word, prior)
+    if not len(telling):
+        return {}, bias
+    column = np.full(len(words), -1)
+    column[telling] = np.arange(len(telling))
+    used = column[word] >= 0
+    texts = np.zeros((len(labels), len(telling) + 1))  # the last column is the bias
+    texts[of[used], column[word[used]]] = np.minimum(counts[used], MOST)
+    texts[:, -1] = 1
+    toxic, rest = texts[labels == 1], texts[labels == 0]
+    model = np.append(np.zeros(len(telling)), bias)
+    speed, square = np.zeros(len(model)), np.zeros(len(model))
+    for step in range(1, STEPS + 1):
+        p, u = (1 / (1 + np.exp(-np.clip(x @ model, -30, 30))) for x in (toxic, rest))
+        # Sigmoid loss: 1 - chance for a toxic text, chance for a clean one.
+        clean_risk = u.mean() - prior * p.mean()
+        up, clean_slope = prior * (p * (1 - p)) @ toxic / len(p), (u * (1 - u)) @ rest / len(u)
+        slope = clean_slope - 2 * up if clean_risk >= 0 else up - clean_slope
+        speed, square = 0.9 * speed + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
+        model -= RATE * speed / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+    return dict(zip(words[telling].tolist(), model[:-1].tolist())), float(model[-1])
 
 
 def toxicity_scores(docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, prior: float, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -64,7 +74,7 @@ def toxicity_scores(docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, pr
     def sample(rows: DataFrame, label: int) -> DataFrame:
         return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("text", F.lit(label).alias("label"))
 
-    features = plain_words(BUCKETS)
+    features = stems(HASHES)
     both = sample(toxic, 1).union(sample(unlabelled, 0))
-    weights, bias = fit(*collected(feature_rows(both, features)), min(max(prior, 1e-3), 0.999))
-    return scored(docs, features, weights, bias)
+    weights, bias = fit(*collected(feature_rows(both, features, mean=False)), min(max(prior, 1e-3), 0.999))
+    return scored(docs, features, weights, bias, mean=False)
