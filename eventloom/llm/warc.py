@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom.session import new_work_dir
+
 CHUNK_BYTES = 16 << 10      # of a payload in chunked transfer framing
 SEGMENT_BYTES = 64 << 10    # of a record's block; longer blocks continue in further records
 ARCHIVE_RECORDS = 4000      # records of one archive file, at most
@@ -48,6 +50,11 @@ def write_archives(pages: DataFrame, path: str) -> None:
     pages = pages.withColumns({"digest": F.sha1("payload"), "size": F.octet_length("payload")})
     stored = (pages.where(F.col("size") >= REVISIT_BYTES).groupBy("digest")
               .agg(F.max("page_id").alias("original"), F.min("page_id").alias("least")).where("original > least").drop("least"))
+    # Few payloads repeat as a rule: with their table written, its size decides how it is joined,
+    # and the pages themselves need no shuffle while it is small.
+    spark, repeated = pages.sparkSession, new_work_dir(pages.sparkSession, "repeated-payloads")
+    stored.write.parquet(repeated)
+    stored = spark.read.schema(stored.schema).parquet(repeated)
     rows = pages.join(stored, "digest", "left").withColumn("revisit", F.coalesce(F.col("original") > F.col("page_id"), F.lit(False)))
 
     def name(page: Column) -> Column:
