@@ -56,12 +56,12 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _masks(max_bits: int) -> list[int]:
-    """Bit masks of the grid: with ``max_bits + 3`` blocks of segments, any two fingerprints
-    within ``max_bits`` agree on the counts of at least three whole blocks."""
-    blocks = [0] * (max_bits + 3)
+    """Bit masks of the grid: with ``max_bits + 4`` blocks of segments, any two fingerprints
+    within ``max_bits`` agree on the counts of at least four whole blocks."""
+    blocks = [0] * (max_bits + 4)
     for segment in range(SEGMENTS):
         blocks[segment % len(blocks)] |= 3 << (2 * segment)
-    masks = [a | b | c for a, b, c in combinations(blocks, 3)]
+    masks = [a | b | c | d for a, b, c, d in combinations(blocks, 4)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
