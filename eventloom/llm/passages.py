@@ -4,8 +4,9 @@ A suffix array of the corpus, sorted only as deep as the shortest string of inte
 put equal strings side by side. Two facts keep the sort small. Every string of ``length``
 bytes holds one seed whose hash is smallest in it, at the same place in all its copies, so only
 the suffixes around seeds need sorting. And a radix sort goes on only within groups that are
-still equal: the first pass deals out seeds by their hash, the second orders the seeds of a
-bucket and drops those of a single document, and the last orders the remaining strings in full.
+still equal: the first pass orders the seeds' hashes and drops seeds that occur once, the second
+orders the remaining seeds and drops those of a single document, and the last orders the strings
+around them in full.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from eventloom.llm.columns import utf8
 
 SEED = 16                  # bytes of a seed
 CHUNK_BYTES = 6 << 20      # text whose seeds are found at a time
-BUCKET_BYTES = 12 << 20    # text per bucket, on average
+BUCKET_BYTES = 6 << 20     # text per bucket, on average
 SLICE_BYTES = 6 << 20      # seed surroundings whose strings are ordered at a time
 NO_ID = np.iinfo(np.int64).max  # stands for a null doc_id, which no document precedes
 
@@ -135,23 +136,64 @@ def _send(spans: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([p for p, _ in sent], pa.int64()), pa.array([b for _, b in sent], pa.binary())], ["part", "spans"])
 
 
-def _chunk(ids: np.ndarray, texts: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int, buckets: int) -> Iterator[tuple[int, bytes | None, bytes | None]]:
-    """First pass over one chunk of text: records by bucket, and spans that are settled already.
+def _chunks(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids, text marks, bytes and offsets of a group's texts, in pieces of bounded size."""
+    for batch in group.select(["doc_id", "text", "text_id"]).to_batches():
+        data, offsets = utf8(batch.column(1))
+        ids, marks, at = batch.column(0).to_numpy(), batch.column(2).to_numpy().astype(np.uint32), 0
+        while at < len(ids):
+            upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
+            yield ids[at:upto], marks[at:upto], data[offsets[at]:offsets[upto]], offsets[at:upto + 1] - offsets[at]
+            at = upto
+
+
+def _codes(hashes: _Hashes, seed: np.ndarray, buckets: int) -> np.ndarray:
+    """A seed's bucket, and below it 32 bits that tell it from other seeds of the bucket."""
+    h = hashes.of(seed, seed + SEED)
+    return (h >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | (h & np.uint64(0xFFFFFFFF))
+
+
+def _seed_lists(group: pa.Table, length: int, buckets: int) -> Iterator[tuple[int, bytes]]:
+    """First pass: the seeds of a group of texts by bucket; those found twice are listed twice."""
+    found = [np.empty(0, np.uint64)]
+    for _, _, data, offsets in _chunks(group):
+        seed = _seeds(hashes := _Hashes(data), offsets, length)[3]
+        codes, counts = np.unique(_codes(hashes, seed, buckets), return_counts=True)
+        found.append(np.repeat(codes, np.minimum(counts, 2)))
+    codes = np.sort(np.concatenate(found))
+    codes = codes[np.concatenate((codes[2:] != codes[:-2], [True] * min(2, len(codes))))]
+    for b, rows in _dealt((codes >> np.uint64(32)).astype(np.int64), buckets):
+        yield b, codes[rows].astype(np.uint32).tobytes()
+
+
+def _shared_lists(lists: list[bytes]) -> list[bytes]:
+    """Of each list of seeds those that occur again, in it or in another one."""
+    own = [np.frombuffer(x, np.uint32) for x in lists]
+    seeds, counts = np.unique(np.concatenate(own), return_counts=True)
+    shared = seeds[counts > 1]
+    return [np.unique(x[np.isin(x, shared)]).tobytes() for x in own]
+
+
+def _chunk(ids: np.ndarray, texts: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int, buckets: int, shared: np.ndarray) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+    """Surroundings of the shared seeds by bucket, and spans that are settled already.
 
     Of equal surroundings only those of the smallest document go on; in later documents all their
     strings are repeats. So a passage that many documents share is sent once from each chunk.
     """
     hashes = _Hashes(data)
     doc, start, strings, seed = _seeds(hashes, offsets, length)
-    if not len(doc):
+    codes = _codes(hashes, seed, buckets)
+    again = np.isin(codes, shared)
+    if not again.any():
         return
+    doc, start, strings, seed, codes = (x[again] for x in (doc, start, strings, seed, codes))
     end = start + strings + length - 1
     record = {"doc": ids[doc], "text": texts[doc], "start": start - offsets[doc], "strings": strings, "seed": seed - start}
     settled = _lowest(hashes.of(start, end), record["doc"]) < record["doc"]
     if settled.any():
         spans = {k: record[k][settled] for k in ("doc", "text", "start")} | {"end": (end - offsets[doc])[settled]}
         yield int(ids[0] % buckets), None, _pack(_merged(spans), _SPAN)
-    bucket = (hashes.of(seed, seed + SEED) % np.uint64(buckets)).astype(np.int64)
+    bucket = (codes >> np.uint64(32)).astype(np.int64)
     bucket[settled] = buckets
     for b, rows in _dealt(bucket, buckets):
         yield b, _pack({k: v[rows] for k, v in record.items()}, _RECORD, data[_ranges(start[rows], end[rows] - start[rows])]), None
@@ -198,19 +240,26 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),)
     texts = texts.withColumn("text_id", F.crc32("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES * 2 + 7
-
-    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            ids, marks = batch.column(0).to_numpy(), batch.column(2).to_numpy().astype(np.uint32)
-            at = 0
-            while at < len(ids):
-                upto = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, "right")) - 1)
-                own = offsets[at:upto + 1] - offsets[at]
-                for b, records, spans in _chunk(ids[at:upto], marks[at:upto], data[offsets[at]:offsets[upto]], own, length, buckets):
-                    yield pa.RecordBatch.from_arrays([pa.array([b], pa.int64()), pa.array([records], pa.binary()), pa.array([spans], pa.binary())], ["bucket", "records", "spans"])
-                at = upto
+    buckets = size // BUCKET_BYTES + 7
+    seed_lists, shared_lists = "bucket long, part long, seeds binary", "part long, bucket long, seeds binary"
+    records = "bucket long, records binary, spans binary"
+
+    def table(rows: list[tuple], schema: str) -> pa.Table:
+        names, kinds = zip(*(field.split() for field in schema.split(", ")))
+        return pa.table([pa.array(c, {"long": pa.int64(), "binary": pa.binary()}[k]) for c, k in zip(zip(*rows) if rows else [()] * len(kinds), kinds)], list(names))
+
+    def list_seeds(group: pa.Table) -> pa.Table:
+        part = group["part"][0].as_py()
+        return table([(b, part, seeds) for b, seeds in _seed_lists(group, length, buckets)], seed_lists)
+
+    def compare_seeds(group: pa.Table) -> pa.Table:
+        parts, bucket = group["part"].to_pylist(), group["bucket"][0].as_py()
+        return table([(p, bucket, x) for p, x in zip(parts, _shared_lists(group["seeds"].to_pylist())) if x], shared_lists)
+
+    def surroundings(group: pa.Table, sent: pa.Table) -> pa.Table:
+        shared = [np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, x in zip(sent["bucket"].to_pylist(), sent["seeds"].to_pylist())]
+        shared = np.concatenate([np.empty(0, np.uint64), *shared])
+        return table([row for piece in _chunks(group) for row in _chunk(*piece, length, buckets, shared)] if len(shared) else [], records)
 
     def last_pass(group: pa.Table) -> pa.Table:
         settled, _ = _unpack([x for x in group["spans"].to_pylist() if x], _SPAN)
@@ -233,9 +282,12 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         return pa.table({"doc_id": group["doc_id"], "n_bytes": pa.array(sizes, pa.int64()),
                          "spans": pa.array(ranges, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), "kept": pa.array(kept, pa.binary())})
 
-    spans = (texts.mapInArrow(first_pass, "bucket long, records binary, spans binary").repartition(buckets, "bucket")
-             .groupBy("bucket").applyInArrow(last_pass, "part long, spans binary"))
-    parted = texts.withColumn("part", F.pmod("doc_id", F.lit(buckets)))
+    # The texts are dealt out once; the three steps that read them share that shuffle.
+    parted = texts.withColumn("part", F.pmod("doc_id", F.lit(buckets))).repartition(buckets, "part")
+    shared = (parted.groupBy("part").applyInArrow(list_seeds, seed_lists).repartition(buckets, "bucket")
+              .groupBy("bucket").applyInArrow(compare_seeds, shared_lists).repartition(buckets, "part"))
+    spans = (parted.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(surroundings, records).repartition(buckets, "bucket")
+             .groupBy("bucket").applyInArrow(last_pass, "part long, spans binary").repartition(buckets, "part"))
     return (parted.groupBy("part").cogroup(spans.groupBy("part"))
             .applyInArrow(cut, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
             .withColumn("doc_id", F.nullif("doc_id", F.lit(int(NO_ID)))))

@@ -67,8 +67,9 @@ def test_passages_across_small_chunks_and_slices(spark, documents, monkeypatch):
     rows = [(d, t) for d, t in documents if d is not None and t]
     ids, raw = np.array([d for d, _ in rows]), [t.encode() for _, t in rows]
     data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.concatenate(([0], np.cumsum([len(x) for x in raw])))
-    gone = {}
-    for _, records, spans in passages._chunk(ids, np.zeros(len(ids), np.uint32), data, offsets, 50, 1):
+    gone, hashes = {}, passages._Hashes(data)
+    seeds = passages._codes(hashes, passages._seeds(hashes, offsets, 50)[3], 1)
+    for _, records, spans in passages._chunk(ids, np.zeros(len(ids), np.uint32), data, offsets, 50, 1, seeds):
         found = [passages._unpack([spans], passages._SPAN)[0]] if spans else passages._repeats(*passages._unpack([records], passages._RECORD), 50)
         for f in found:
             for d, s, e in zip(f["doc"].tolist(), f["start"].tolist(), f["end"].tolist()):
