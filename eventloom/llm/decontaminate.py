@@ -20,6 +20,7 @@ from eventloom.llm.columns import utf8
 Q = 8                       # bytes of a q-gram
 BLOCK_BYTES = 8 << 20       # benchmark text that is searched in one pass over the documents
 CHUNK_BYTES = 4 << 20       # document text whose q-grams are looked up at a time
+ALIGNED = 256               # regions aligned side by side
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -85,28 +86,29 @@ class _Index:
         return np.concatenate(found_item), np.concatenate(found_diagonal)
 
 
-def align(item: bytes, text: bytes, centre: int, reach: int) -> tuple[int, int]:
-    """Fewest edits that turn ``item`` into some part of ``text``, and where that part ends.
-
-    Only diagonals within ``reach`` of ``centre`` are followed.
-    """
-    width, far = 2 * reach + 1, len(item) + 1
-    symbols = np.frombuffer(text, np.uint8)
-    at = np.arange(width) + centre - reach          # text position before which row 0 stands
-    inside = (at >= 0) & (at <= len(text))
-    cost = np.where(inside, 0, far)
-    steps = np.arange(width)
-    for i, symbol in enumerate(item):
-        here = at + i
-        read = (here >= 0) & (here < len(text))
-        same = np.where(read, symbols[np.clip(here, 0, len(text) - 1)] == symbol, False)
-        change = np.where(read, cost + ~same, far)
-        drop = np.append(cost[1:], far) + 1
-        cost = np.minimum(change, drop)
-        cost = np.minimum(np.minimum.accumulate(cost - steps) + steps, far)  # extra symbols in the text
-        cost = np.where((here + 1 >= 0) & (here + 1 <= len(text)), cost, far)
-    best = int(cost.argmin())
-    return int(cost[best]), int(at[best] + len(item))
+def align(items: list[bytes], data: np.ndarray, low: np.ndarray, high: np.ndarray, centre: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each item the fewest edits that turn it into a part of ``data[low:high]``, and where
+    that part ends. Only alignments that begin within ``reach`` of ``centre`` are followed; the
+    items are aligned side by side, one of their symbols at a time."""
+    sizes = np.array([len(x) for x in items])
+    symbols = np.zeros((len(items), int(sizes.max())), np.uint8)
+    for row, item in zip(symbols, items):
+        row[:len(item)] = np.frombuffer(item, np.uint8)
+    steps = np.arange(2 * reach + 1, dtype=np.int32)
+    at = centre[:, None] - reach + steps                  # text position before which row 0 stands
+    first, last, far = low[:, None] - at, high[:, None] - at, np.int32(symbols.shape[1] + 1)
+    cost = np.where((first <= 0) & (last >= 0), np.int32(0), far)
+    text = np.pad(data, (reach + 1, 0))[np.clip(at[:, :1] + reach + 1 + np.arange(2 * reach + 1 + symbols.shape[1]), 0, len(data) + reach)]
+    for i in range(symbols.shape[1]):
+        differs = text[:, i:i + len(steps)] != symbols[:, i:i + 1]
+        change = np.where((first <= i) & (last > i), cost + differs, far)
+        new = np.minimum(change[:, :-1], cost[:, 1:] + 1)  # or the item's symbol is left out
+        new = np.concatenate((new, change[:, -1:]), axis=1)
+        new = np.minimum.accumulate(new - steps, axis=1) + steps  # or the text has more symbols
+        new = np.where((first <= i + 1) & (last >= i + 1), np.minimum(new, far), far)
+        cost = np.where((sizes > i)[:, None], new, cost)
+    best = cost.argmin(axis=1)
+    return cost.min(axis=1), at[np.arange(len(items)), best] + sizes
 
 
 def _plain(column: F.Column) -> F.Column:
@@ -139,23 +141,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
 def _search(texts: DataFrame, ids: list[int | None], items: list[bytes], similarity: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, longest = _Index(items, similarity), max(map(len, items))
+        index, sizes = _Index(items, similarity), np.array([len(x) for x in items])
+        longest = int(sizes.max())
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             docs, rows = batch.column(0).to_pylist(), []
             for begin in range(0, len(data), CHUNK_BYTES):
                 # Chunks overlap by more than an item, so that none is cut.
                 piece = data[begin:begin + CHUNK_BYTES + 2 * longest]
-                for item, diagonal in sorted(set(zip(*(x.tolist() for x in index.regions(piece))))):
-                    budget, word = int(index.edits[item]), items[item]
-                    middle = min(max(begin + diagonal + len(word) // 2, 0), len(data) - 1)
-                    doc = int(np.searchsorted(offsets, middle, "right")) - 1
-                    low = max(int(offsets[doc]), begin + diagonal - 2 * budget - 1)
-                    high = min(int(offsets[doc + 1]), begin + diagonal + len(word) + 2 * budget + 2)
-                    edits, end = align(word, data[low:high].tobytes(), begin + diagonal - low, 2 * budget + 1)
-                    if edits <= budget:
-                        end += low - int(offsets[doc])
-                        rows.append((docs[doc], ids[item], edits, max(0, end - len(word)), end))
+                found = np.unique(np.stack(index.regions(piece), axis=1), axis=0)
+                for item, diagonal in (found[k:k + ALIGNED].T for k in range(0, len(found), ALIGNED)):
+                    budget, size, centre = index.edits[item], sizes[item], begin + diagonal
+                    doc = np.searchsorted(offsets, np.clip(centre + size // 2, 0, len(data) - 1), "right") - 1
+                    edits, end = align([items[i] for i in item], data, offsets[doc], offsets[doc + 1], centre, 2 * int(budget.max()) + 1)
+                    end -= offsets[doc]
+                    rows += [(docs[doc[k]], ids[item[k]], int(edits[k]), max(0, int(end[k] - size[k])), int(end[k])) for k in np.flatnonzero(edits <= budget)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
                 ["doc_id", "item_id", "edits", "start", "end"])
