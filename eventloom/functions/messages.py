@@ -20,7 +20,7 @@ MESSAGE_KEYS = [
     "vendor_product_id", "source",
 ]
 
-_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 
 def encode_event(event_parameters: Column | None = None) -> Column:
@@ -49,7 +49,7 @@ def decode_steps(data: Column) -> dict[str, Column]:
     raw = F.when(well_formed, F.unbase64(data))
     text = raw.cast("string")
     utf8_ok = F.is_valid_utf8(text)
-    parsed = F.when(utf8_ok, F.try_parse_json(text))
+    parsed = F.when(utf8_ok, R.parse_record(text))
     is_object = text.rlike(r"^[ \t\r\n]*\{")
     error = (F.when(~well_formed, "bad_base64")
              .when(~utf8_ok, "bad_utf8")

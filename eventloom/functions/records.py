@@ -2,14 +2,15 @@
 
 A record is parsed with ``try_parse_json``; every field read afterwards works on
 the binary variant. Flattening a whole record for ``event_parameters`` keeps
-document order (a later leaf wins a path collision), which a variant does not
-record, so it runs as an Arrow-batched pandas UDF over the record text: a short
-recursive helper, several times faster here than higher-order functions.
+document order (a later leaf wins a path collision) and numbers as they are written,
+neither of which a variant records, so it scans the record text in an Arrow-batched
+pandas UDF.
 """
 
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -19,8 +20,14 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse_record(text: Column) -> Column:
-    """Variant of JSON text, or null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of JSON text, or null when the text is not valid JSON.
+
+    The parser ignores what follows a complete value. So the text is read as the first of
+    two elements of an array: with anything behind it, the second one is not the mark.
+    """
+    pair = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    exact = lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.get(F.transform(pair, lambda v: F.when(exact(v), F.try_variant_get(v, "$[0]", "variant"))), 0)
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -57,52 +64,70 @@ def event_micros(parsed: Column) -> Column:
     kind = variant_type(value)
     text = F.try_variant_get(value, "$", "string")
     return (F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
-            .when((kind == "STRING") & text.rlike(r"^[0-9]+$"), text.try_cast("bigint")))
+            .when((kind == "STRING") & text.rlike(r"^[0-9]+\z"), text.try_cast("bigint")))
+
 
+# Tokens of valid JSON: a string, a bracket or separator, or a bare number or word.
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*"|[\[\]{},:]|[^\[\]{},:"\s]+', re.DOTALL)
 
-def flatten_document(doc) -> dict:
-    """Flatten a parsed JSON document into {path: leaf}.
 
-    Object keys are joined with '_', array elements add their 0-based position, empty
-    objects and arrays vanish, a top-level scalar gets the path ''. When two leaves
-    give the same path, the later one in the document wins.
+def leaf_texts(text: str) -> dict[str, str]:
+    """Path and source text of every leaf of a valid JSON document, in document order.
+
+    Object keys and 0-based array positions are joined with '_'; empty objects and arrays have no
+    leaf, and a top-level scalar has the path ''. The last leaf of a path counts, and of a
+    repeated key of one object only the last value. Leaves are copied as written, so no number
+    is rounded; nesting is tracked in a list, so its depth has no limit.
     """
-    out: dict = {}
-
-    def walk(node, prefix: str) -> None:
-        if isinstance(node, dict):
-            for key, value in node.items():
-                walk(value, prefix + key + "_")
-        elif isinstance(node, list):
-            for pos, value in enumerate(node):
-                walk(value, prefix + str(pos) + "_")
+    leaves: list[tuple[str, str] | None] = []
+    opened: list[dict] = []  # per open container: label of its current value, and where each key's leaves begin and end
+    key = None
+    for token in _TOKEN.findall(text):
+        inside = opened[-1] if opened else None
+        if token == ":":
+            inside["label"], key = key, None
+            for i in range(*inside["spans"].get(inside["label"], (0, 0))):
+                leaves[i] = None
+            inside["from"] = len(leaves)
+        elif token in ("{", "["):
+            opened.append({"label": 0 if token == "[" else None, "spans": {}, "from": len(leaves)})
+        elif token in (",", "}", "]"):
+            if isinstance(inside["label"], str):
+                inside["spans"][inside["label"]] = (inside["from"], len(leaves))
+                inside["label"] = None
+            elif token == ",":
+                inside["label"] += 1
+            if token != ",":
+                opened.pop()
+        elif inside is not None and inside["label"] is None:
+            key = json.loads(token)
         else:
-            out[prefix[:-1]] = node
+            leaves.append(("_".join(str(c["label"]) for c in opened), token))
+    return dict(leaf for leaf in leaves if leaf is not None)
+
 
-    walk(doc, "")
-    return out
+def _quoted(key: str) -> str:
+    """A key as JSON text; half of a surrogate pair stays an escape."""
+    text = json.dumps(key, ensure_ascii=False)
+    return text if text.isascii() or not any("\ud800" <= c <= "\udfff" for c in text) else json.dumps(key)
 
 
-def _flattened_text(text):
+def _flattened_text(text: str | None) -> str | None:
     if text is None:
         return None
-    try:
-        doc = json.loads(text)
-    except ValueError:
-        return None
-    return json.dumps(flatten_document(doc), ensure_ascii=False, separators=(",", ":"), sort_keys=True)
+    return "{" + ",".join(f"{_quoted(path)}:{leaf}" for path, leaf in sorted(leaf_texts(text).items())) + "}"
 
 
 def _flatten_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(_flattened_text)
+    return texts.map(_flattened_text, na_action="ignore")
 
 
 def flattened_record(text: Column) -> Column:
-    """JSON object text of each record flattened (keys sorted, compact); null when the
-    text is not JSON. A pandas UDF over Arrow batches of records."""
+    """JSON object text of each record flattened (keys sorted, compact), for valid JSON
+    text. A pandas UDF over Arrow batches of records."""
     return F.pandas_udf(_flatten_batch, "string")(text)
 
 
 def flattened_json(parsed_col: str, text_col: str = "record") -> Column:
     """The flattened record as JSON object text, for records that parsed."""
-    return F.when(F.col(parsed_col).isNotNull(), flattened_record(F.col(text_col)))
+    return flattened_record(F.when(F.col(parsed_col).isNotNull(), F.col(text_col)))

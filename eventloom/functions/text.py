@@ -21,11 +21,11 @@ _WS = r"[\p{IsWhite_Space}]+"
 # 'Month d, yyyy, h:mm AM': month name, day, year, hour, minute, AM/PM.
 BILLING_TIME_PATTERN = (
     r"^(?i)([a-z]+)" + _WS + r"([0-9]{1,2})," + _WS + r"([0-9]{4})," + _WS
-    + r"([0-9]{1,2}):([0-9]{1,2})" + _WS + r"(am|pm)$"
+    + r"([0-9]{1,2}):([0-9]{1,2})" + _WS + r"(am|pm)\z"
 )
 
 # Plain decimal text: optional sign, digits, optional point followed by up to 9 digits.
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,9})?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,9})?\z"
 
 
 def billing_time_to_timestamp(text: Column) -> Column:

@@ -183,10 +183,11 @@ def late_arrival_report(events: DataFrame, lateness_seconds: int = 86400) -> Dat
 def event_param_key_inventory(valid_analytics: DataFrame) -> DataFrame:
     """(event_name, param key, value kind) triples, counted once per event row carrying them."""
     params = F.try_variant_get(F.col("parsed"), "$.event_params", "array<variant>")
-    pairs = F.array_distinct(F.flatten(F.transform(params, lambda p: F.transform(
+    pairs = F.array_distinct(F.flatten(F.filter(F.transform(params, lambda p: F.transform(
         F.map_keys(F.map_filter(F.try_variant_get(p, "$.value", "map<string,variant>"),
                                 lambda k, v: ~F.is_variant_null(v))),
-        lambda kind: F.struct(F.try_variant_get(p, "$.key", "string").alias("param_key"), kind.alias("value_kind"))))))
+        lambda kind: F.struct(F.try_variant_get(p, "$.key", "string").alias("param_key"), kind.alias("value_kind")))),
+        lambda kinds: kinds.isNotNull())))
     rows = valid_analytics.select(R.json_string_field(F.col("parsed"), "$.event_name").alias("event_name"),
                                   F.explode(pairs).alias("pair"))
     return (rows.groupBy("event_name", F.col("pair.param_key").alias("param_key"),

@@ -110,15 +110,16 @@ def ingest_objects(objects: DataFrame, out_root: str, batch_id, now: dt.datetime
 def ingest_uploaded_files(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Ingest every notified upload; returns the events written."""
     root = out_root or new_work_dir(spark, "ingest")
-    events = ingest_notified(_read(spark, base_dir, "object_notices"), _read(spark, base_dir, "landed_objects"),
-                             root, 0)
+    notices = _read(spark, base_dir, "object_notices")
+    events = ingest_notified(notices, _read(spark, base_dir, "landed_objects"), root, T.input_id(notices, "notice_id", "publish_time"))
     return events.select(*I.EVENT_COLUMNS)
 
 
 def backfill_landed_objects(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Ingest every CSV and ZIP object already landed, without notices; returns the events written."""
     root = out_root or new_work_dir(spark, "backfill")
-    return ingest_objects(_read(spark, base_dir, "landed_objects"), root, 0).select(*I.EVENT_COLUMNS)
+    objects = _read(spark, base_dir, "landed_objects")
+    return ingest_objects(objects, root, T.input_id(objects, "path", "modification_time", "length")).select(*I.EVENT_COLUMNS)
 
 
 # Error log and outbox over the stored exports --------------------------------------
@@ -130,7 +131,7 @@ def write_error_log(spark: SparkSession, base_dir: str, out_root: str | None = N
     errors = N.error_rows(_read(spark, base_dir, "subscription_rows"), _read(spark, base_dir, "analytics_records"))
     lines = I.error_log_lines(errors, F.lit(now).cast("timestamp"))
     path = T.write_text_batch(lines.select(F.to_json(F.struct(*lines.columns), {"ignoreNullFields": "false"})),
-                              root, 0)
+                              root, T.input_id(errors, "source_file", "member", "record_index"))
     schema = "source_file string, member string, record_index bigint, row string, error string, logged_at string"
     return spark.read.text(path).select(F.from_json("value", schema).alias("e")).select("e.*")
 
@@ -139,7 +140,7 @@ def publish_trigger_outbox(spark: SparkSession, base_dir: str, out_root: str | N
     """Encode every lifecycle event of the stored exports as a message and write the outbox."""
     root = out_root or new_work_dir(spark, "outbox")
     events = N.unified_events(_read(spark, base_dir, "subscription_rows"), _read(spark, base_dir, "analytics_records"))
-    path = T.write_batch(I.trigger_messages(events), root, 0)
+    path = T.write_batch(I.trigger_messages(events), root, T.input_id(events, "source_file", "member", "record_index"))
     return spark.read.parquet(path).select("user_id", "event_name", "data")
 
 

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-# Salt values per user_id when range-clustering output, so one user holding a
-# large share of rows spreads over several files instead of one task.
-CLUSTER_SALT = 64
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
@@ -62,17 +58,23 @@ def write_new_version(df: DataFrame, root: str) -> int:
 def clustered_by_user(df: DataFrame) -> DataFrame:
     """Range-partition and sort rows by user_id so files carry tight user_id ranges.
 
-    A salt derived from each row's lineage splits a very large user over several
-    range partitions; adaptive execution sizes the partitions.
+    A hash of each row's lineage splits a very large user over as many range
+    partitions as its rows need; adaptive execution sizes the partitions.
     """
-    salt = F.pmod(F.xxhash64(*[c for c in ("source_file", "member", "record_index") if c in df.columns]),
-                  F.lit(CLUSTER_SALT))
+    salt = F.xxhash64(*[c for c in ("source_file", "member", "record_index") if c in df.columns])
     return (df.withColumn("_salt", salt)
             .repartitionByRange("user_id", "_salt")
             .sortWithinPartitions("user_id")
             .drop("_salt"))
 
 
+def input_id(rows: DataFrame, *keys: str) -> str:
+    """A batch id derived from the distinct keys of its input: equal for a repeated batch only."""
+    mark = rows.select(F.xxhash64(*keys).alias("h"), F.hash(*keys).alias("g")).distinct().agg(
+        F.count("*").alias("n"), F.sum(F.col("h").cast("decimal(20,0)")).alias("h"), F.sum(F.col("g").cast("long")).alias("g")).first()
+    return f"in-{mark.n}-{int(mark.h or 0) % (1 << 64):x}-{int(mark.g or 0) % (1 << 64):x}"
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int | str) -> str:
     """Write one batch of an append-only table into its own folder (idempotent per batch id)."""
     path = f"{root}/batch={batch_id}"

@@ -164,7 +164,7 @@ def csv_header_variants(objects: DataFrame) -> DataFrame:
     Runs in the JVM; a header is the text before the first line break.
     """
     csvs = with_extension(objects, ".csv").where(F.length("content") > 0)
-    header = F.regexp_extract(F.decode(F.col("content"), "UTF-8"), f"^({_NOT_LINE_BREAK}*)", 1)
+    header = F.regexp_extract(F.make_valid_utf8(F.col("content").cast("string")), f"^({_NOT_LINE_BREAK}*)", 1)
     return (csvs.select(header.alias("header"))
             .groupBy("header")
             .agg(F.count(F.lit(1)).alias("files"))

@@ -39,13 +39,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` below ``base_dir`` as a file-source stream.
+    """Read table ``name`` below ``base_dir``, one file or a folder of files, as a stream.
 
-    New files that land in the folder under the same name pattern are picked up by
+    New files that land in the folder, or beside it under the same name pattern, are picked up by
     later micro-batches; progress is tracked by the query's checkpoint.
     """
-    reader = (spark.readStream.schema(_DECLARED[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(_DECLARED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

@@ -9,7 +9,9 @@ import codecs
 import csv
 import io
 import json
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 CHUNK = 1 << 20
@@ -39,8 +41,8 @@ def json_array_elements(read, chunk_size: int = CHUNK) -> Iterator[str]:
     def more() -> bool:
         if state["eof"]:
             return False
-        data = read(chunk_size)
         rest = state["buf"][state["pos"]:]
+        data = read(max(chunk_size, len(rest)))  # doubles for a long element, so it is copied few times
         if data:
             state["buf"] = rest + utf8.decode(data)
         else:
@@ -80,8 +82,11 @@ def json_array_elements(read, chunk_size: int = CHUNK) -> Iterator[str]:
         while True:
             try:
                 _, end = decoder.raw_decode(state["buf"], state["pos"])
-            except ValueError:
-                if more():
+            except ValueError as error:
+                # Text that breaks off fails at its end or in an open string; anything else is a
+                # syntax error, which more text does not mend.
+                cut = error.msg.startswith(("Unterminated", "Invalid \\")) or error.pos >= len(state["buf"]) - 12
+                if cut and more():
                     continue
                 raise BrokenJson(count) from None
             if end == len(state["buf"]) and not state["eof"]:
@@ -131,7 +136,7 @@ def zip_records(content: bytes) -> Iterator[tuple[str | None, int | None, str |
                     index += 1
         except BrokenJson as broken:
             yield info.filename, broken.complete, None, "bad_json"
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError, NotImplementedError):
+        except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
             yield info.filename, index, None, "bad_member"
 
 
@@ -144,6 +149,7 @@ def csv_records(content: bytes, columns: list[str]) -> Iterator[tuple[int, list[
     are None; short and long rows are kept.
     """
     text = content.decode("utf-8", errors="replace")
+    csv.field_size_limit(sys.maxsize)  # an unclosed quote makes one field of the rest of the file
     reader = csv.reader(text.splitlines())
     header = next(reader, None)
     if header is None:
