@@ -58,6 +58,16 @@ def feature_rows(docs: DataFrame, of: Features, mean: bool = True) -> DataFrame:
     return docs.select(F.col("label").cast("int"), "text").mapInArrow(per_batch, "label int, ids array<int>, shares array<float>")
 
 
+def sampled(rows: DataFrame, most: int) -> DataFrame:
+    """Rows of the ``most`` values of ``doc_id`` whose hashes are smallest.
+
+    Only ids are sorted. They are few by the bound, so every task gets them and reads the texts
+    where they lie. Rows without ``doc_id`` are not chosen.
+    """
+    ids = rows.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return rows.join(F.broadcast(ids), "doc_id", "left_semi")
+
+
 def collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Labels, row starts, features and shares of a bounded sample of ``feature_rows``."""
     table = rows.toArrow().combine_chunks()

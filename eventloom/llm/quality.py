@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventloom.llm.features import collected, feature_rows, scored, subwords
+from eventloom.llm.features import collected, feature_rows, sampled, scored, subwords
 
 FIT_ROWS = 2000   # labelled documents that a model is fitted on, at most
 BUCKETS = 1 << 16
@@ -53,11 +52,11 @@ def quality_scores(docs: DataFrame, labelled: DataFrame, fit_rows: int = FIT_ROW
     """``doc_id, score`` for every document: the probability that its label is 1.
 
     ``labelled`` has ``doc_id, text, label`` (0 or 1); at most ``fit_rows`` of its rows, chosen by
-    hash, fit the model, each by its whole text. Other columns are ignored. Null and empty texts
-    get the score of the model's bias; without labelled rows every score is 0.5.
+    hash of ``doc_id``, fit the model, each by its whole text. Other columns are ignored. Null
+    and empty texts get the score of the model's bias; without labelled rows every score is 0.5.
     """
-    sample = labelled.where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    sample = sampled(labelled.where("label in (0, 1)"), fit_rows)
     features = subwords(BUCKETS)
-    labels, starts, ids, shares = collected(feature_rows(sample, features))
+    labels, starts, ids, shares = collected(feature_rows(sample, features).limit(fit_rows))  # ids may repeat
     weights, bias = fit(labels, starts, ids, shares) if len(labels) else (np.zeros(BUCKETS), 0.0)
     return scored(docs, features, weights.tolist(), bias)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.llm.features import collected, feature_rows, scored, stems
+from eventloom.llm.features import collected, feature_rows, sampled, scored, stems
 
 FIT_ROWS = 4000    # toxic documents, and as many unlabelled ones, that a model is fitted on at most
 HASHES = 1 << 31   # far more than there are words, so that no word shares a weight
@@ -68,13 +68,13 @@ def toxicity_scores(docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, pr
     """``doc_id, score`` for every document: the estimated probability that it is toxic.
 
     ``toxic`` and ``unlabelled`` have ``doc_id, text``; at most ``fit_rows`` of each, chosen by
-    hash, fit the model by their whole texts. ``prior`` is the share of toxic documents. Null and
-    empty texts get the score of the model's bias; without toxic rows every score is the prior.
+    hash of ``doc_id``, fit the model by their whole texts. ``prior`` is the share of toxic
+    documents. Null and empty texts get the score of the model's bias; without toxic rows every score is the prior.
     """
     def sample(rows: DataFrame, label: int) -> DataFrame:
-        return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).select("text", F.lit(label).alias("label"))
+        texts = sampled(rows, fit_rows).select("text", F.lit(label).alias("label"))
+        return feature_rows(texts, features, mean=False).limit(fit_rows)  # ids may repeat
 
     features = stems(HASHES)
-    both = sample(toxic, 1).union(sample(unlabelled, 0))
-    weights, bias = fit(*collected(feature_rows(both, features, mean=False)), min(max(prior, 1e-3), 0.999))
+    weights, bias = fit(*collected(sample(toxic, 1).union(sample(unlabelled, 0))), min(max(prior, 1e-3), 0.999))
     return scored(docs, features, weights, bias, mean=False)
