@@ -36,23 +36,36 @@ def parse_objects(objects: DataFrame) -> tuple[DataFrame, DataFrame]:
     return L.read_subscription_csv(objects), L.unpack_zip_records(objects)
 
 
-def ingest_parsed(billing_rows: DataFrame, zip_rows: DataFrame, missing: DataFrame | None = None) -> IngestResult:
-    """Normalize parsed objects into events, errors and trigger messages."""
+def ingest_parsed(billing_rows: DataFrame, zip_rows: DataFrame, missing: DataFrame | None = None,
+                  mode: str = N.SKIP_RECORD) -> IngestResult:
+    """Normalize parsed objects into events, errors and trigger messages.
+
+    With ``mode`` stop_member, the first invalid record of a ZIP member ends the member.
+    """
     records = zip_rows.where(F.col("error").isNull()).select("source_file", "member", "record_index", "record")
     member_errors = zip_rows.where(F.col("error").isNotNull()).select(
         F.lit(N.ANALYTICS).alias("source"), "source_file", "member", "record_index",
         F.lit(None).cast("string").alias("row"), "error")
-    events = N.unify(N.normalize_subscription(billing_rows), N.normalize_analytics(records))
-    errors = N.error_rows(billing_rows, records).unionByName(member_errors)
+    events = N.unify(N.normalize_subscription(billing_rows), N.normalize_analytics(records, mode))
+    errors = N.error_rows(billing_rows, records, mode)
+    if mode == N.STOP_MEMBER:  # a syntax error further on is never reached
+        ended = errors.where(F.col("source") == N.ANALYTICS).select("source_file", "member")
+        member_errors = member_errors.join(ended, ["source_file", "member"], "left_anti").select(errors.columns)
+    errors = errors.unionByName(member_errors)
     if missing is not None:
         errors = errors.unionByName(missing)
     return IngestResult(events.select(*schemas.UNIFIED_EVENT_COLUMNS), errors, trigger_messages(events))
 
 
 def trigger_messages(events: DataFrame) -> DataFrame:
-    """One message per lifecycle event: (user_id, event_name, data)."""
+    """One message per lifecycle event, in the layout of ``schemas.OUTBOX``.
+
+    The id follows from the event's place in its export, so an event published again keeps it.
+    """
+    place = ["source_file", "member", "record_index"]
     return (events.where(F.col("event_name").isin(*schemas.HANDLED_EVENTS))
-            .select("user_id", "event_name", M.encode_event().alias("data")))
+            .select(F.xxhash64("source", *place).alias("message_id"), F.current_timestamp().alias("publish_time"),
+                    M.encode_event().alias("data"), "user_id", "event_name", *place))
 
 
 def fetch_notified(accepted: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:

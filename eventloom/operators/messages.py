@@ -13,14 +13,14 @@ DECODED_COLUMNS = ["message_id", "error", "user_id", "event_name", "event_dateti
                    "revenue", "cancellation_reason", "source"]
 
 
-def decode(messages: DataFrame, with_static: bool = False) -> DataFrame:
+def decode(messages: DataFrame, with_static: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message; fields are null and ``error`` names the failing step when
-    a message cannot be read. Keeps ``publish_time``."""
+    a message cannot be read. Keeps ``publish_time`` and the columns in ``keep``."""
     steps = M.decode_steps(F.col("data"))
-    parts = messages.select("message_id", "publish_time", steps["parsed"].alias("parsed"),
+    parts = messages.select("message_id", "publish_time", *keep, steps["parsed"].alias("parsed"),
                             steps["error"].alias("error"))
     extra = M.message_static_attributes(F.col("parsed")) if with_static else []
-    return parts.select("message_id", "publish_time", "error", *M.message_fields(F.col("parsed")), *extra)
+    return parts.select("message_id", "publish_time", *keep, "error", *M.message_fields(F.col("parsed")), *extra)
 
 
 def decode_distinct(messages: DataFrame) -> DataFrame:
@@ -63,6 +63,17 @@ def profile_message_rows(decoded: DataFrame) -> DataFrame:
     return _writes_and_creations(decoded, event_order())
 
 
+def published_profile_state(outbox: DataFrame) -> DataFrame:
+    """Per-user aggregates of published messages, in the order of the events behind them.
+
+    Minima and maxima only: a message that comes late or again leaves the right state.
+    """
+    place = tuple(P.ORDER_FIELDS[1:])
+    time = M.message_event_ts(F.col("source"), F.col("event_datetime")).alias("event_ts")
+    rows = _writes_and_creations(decode(outbox, with_static=True, keep=place), F.struct(time, *place))
+    return rows.groupBy("user_id").agg(*message_state_aggregates())
+
+
 def profiles_from_message_state(state: DataFrame) -> DataFrame:
     """Profiles from per-user message aggregates in event order (minute rule applies)."""
     created = state.where(F.col("creation").isNotNull())

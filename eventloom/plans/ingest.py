@@ -81,6 +81,7 @@ def write_outputs(result: I.IngestResult, out_root: str, batch_id, now: dt.datet
     """
     spark = result.events.sparkSession
     events_root = f"{out_root}/unified_events"
+    T.ensure_batches(spark, events_root, schemas.UNIFIED_EVENTS)
     events_path = T.write_batch(T.clustered_by_user(result.events), events_root, batch_id)
     T.write_batch(result.triggers, f"{out_root}/outbox", batch_id)
     lines = I.error_log_lines(result.errors, F.lit(now).cast("timestamp"))
@@ -90,13 +91,13 @@ def write_outputs(result: I.IngestResult, out_root: str, batch_id, now: dt.datet
 
 
 def ingest_notified(notices: DataFrame, objects: DataFrame, out_root: str, batch_id,
-                    now: dt.datetime | None = None) -> DataFrame:
+                    now: dt.datetime | None = None, mode: str = N.SKIP_RECORD) -> DataFrame:
     """Ingest the uploads announced by ``notices`` (a batch or a micro-batch)."""
     now = now or dt.datetime.now(dt.timezone.utc)
     fetched, missing = I.fetch_notified(NT.accepted_uploads(notices), objects)
     billing, zips = I.parse_notified(fetched)
     billing, zips = stage_parsed(billing, zips, f"{out_root}/_stage", batch_id)
-    return write_outputs(I.ingest_parsed(billing, zips, missing), out_root, batch_id, now)
+    return write_outputs(I.ingest_parsed(billing, zips, missing, mode), out_root, batch_id, now)
 
 
 def ingest_objects(objects: DataFrame, out_root: str, batch_id, now: dt.datetime | None = None) -> DataFrame:

@@ -49,6 +49,16 @@ TRIGGER_MESSAGES = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+# Published messages: what the profile updater reads, and the place of the event in its export.
+OUTBOX = T.StructType([
+    *TRIGGER_MESSAGES.fields,
+    T.StructField("user_id", T.StringType()),
+    T.StructField("event_name", T.StringType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("member", T.StringType()),
+    T.StructField("record_index", T.LongType()),
+])
+
 PROFILE_COLUMNS = [
     "user_id", "city", "region", "country", "os", "app_version", "install_date",
     "device", "os_version", "profile_total_revenue_usd", "cancellation_reason", "state",

@@ -29,6 +29,12 @@ def ensure_table(spark: SparkSession, root: str, schema: T.StructType) -> None:
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{root}/version=0")
 
 
+def ensure_batches(spark: SparkSession, root: str, schema: T.StructType) -> None:
+    """Create an append-only table with its declared schema, as an empty batch, when absent."""
+    if not _exists(spark, root):
+        write_batch(spark.createDataFrame([], schema), root, "none")
+
+
 def latest_version(spark: SparkSession, root: str) -> int | None:
     """Highest version folder below ``root``, from a file listing (an empty version counts)."""
     if not _exists(spark, root):

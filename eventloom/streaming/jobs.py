@@ -98,6 +98,30 @@ def stream_profile_updates(spark: SparkSession, base_dir: str, out_root: str | N
     return MS.profiles_from_message_state(latest_per_key(spark, f"{root}/state", ["user_id"]))
 
 
+def uploads_to_profiles(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Keep profiles current straight from uploads: notices -> events and messages -> profiles.
+
+    The first stream stores the events of newly announced files and publishes lifecycle messages;
+    an invalid record ends its ZIP member. The second one updates profiles from those messages alone.
+    """
+    prepare_session(spark)
+    root = out_root or new_work_dir(spark, "uploads_to_profiles")
+    T.ensure_batches(spark, f"{root}/unified_events", schemas.UNIFIED_EVENTS)
+    T.ensure_batches(spark, f"{root}/outbox", schemas.OUTBOX)
+    objects = read_table(spark, base_dir, "landed_objects")
+    notices = read_stream_table(spark, base_dir, "object_notices").dropDuplicates(["notice_id"])
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        ingest_notified(df, objects, root, batch_id, mode=N.STOP_MEMBER)
+
+    run_until_caught_up(notices.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
+    outbox = spark.readStream.schema(schemas.OUTBOX).parquet(f"{root}/outbox/batch=*")
+    state = MS.published_profile_state(outbox)
+    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{root}/profile_state")),
+                        f"{root}/_checkpoint_profiles")
+    return MS.profiles_from_message_state(latest_per_key(spark, f"{root}/profile_state", ["user_id"]))
+
+
 def stream_event_counts_hourly(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Hourly event counts per event name; late records still count."""
     prepare_session(spark)
