@@ -64,9 +64,10 @@ def install_cohort_retention(profiles: DataFrame, analytics_events: DataFrame, d
 
 
 def time_to_first_purchase(profiles: DataFrame, billing_events: DataFrame) -> DataFrame:
+    # Billing times are whole minutes: few distinct ones are left of a user with very many rows.
     purchases = (billing_events.where(F.col("event_name").isin(*schemas.PURCHASE_EVENTS)
                                       & F.col("user_id").isNotNull())
-                 .select("user_id", "event_ts"))
+                 .select("user_id", "event_ts").distinct())
     joined = (profiles.select("user_id", "created_at").join(purchases, "user_id")
               .where(F.col("event_ts") >= F.date_trunc("minute", F.col("created_at"))))
     first = joined.groupBy("user_id", "created_at").agg(F.min("event_ts").alias("first_purchase_at"))
@@ -80,7 +81,7 @@ def trial_conversion(billing_events: DataFrame, window_seconds: int = 7 * 86400)
               .groupBy("user_id", "vendor_product_id").agg(F.min("event_ts").alias("trial_ts")))
     starts = (billing_events.where((F.col("event_name") == "subscription_started") & F.col("user_id").isNotNull())
               .select(F.col("user_id").alias("s_user"), F.col("vendor_product_id").alias("s_product"),
-                      F.col("event_ts").alias("start_ts")))
+                      F.col("event_ts").alias("start_ts")).distinct())
     hits = (trials.join(starts, (trials.user_id == starts.s_user)
                         & trials.vendor_product_id.eqNullSafe(starts.s_product))
             .where((F.col("start_ts") >= F.col("trial_ts"))
