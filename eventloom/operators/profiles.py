@@ -35,6 +35,7 @@ CREATE, PURCHASE, RENEW, CANCEL, EXPIRE = "create", "purchase", "renew", "cancel
 
 STATIC_COLUMNS = ["city", "region", "country", "os", "app_version", "install_date", "device", "os_version"]
 MUTABLE_COLUMNS = ["state", "profile_total_revenue_usd", "cancellation_reason"]
+FEED_COLUMNS = ["profile_total_revenue_usd", "cancellation_reason", "state"]  # in the order of the profile table
 
 # Order of events: event time, then lineage (member null first, as struct ordering does).
 ORDER_FIELDS = ["event_ts", "source_file", "member", "record_index"]
@@ -106,12 +107,12 @@ def creation_events(valid_analytics: DataFrame) -> DataFrame:
                     *static_attributes(F.col("parsed"))))
 
 
-def write_events(events: DataFrame) -> DataFrame:
+def write_events(events: DataFrame, order_fields: list[str] = ORDER_FIELDS) -> DataFrame:
     """Events that write a mutable column, dispatched: order fields, user and new values."""
     action = action_of(F.col("event_name"))
     return (events.where(F.col("user_id").isNotNull() & action.isin(PURCHASE, RENEW, CANCEL, EXPIRE))
             .withColumn("action", action)
-            .select(*ORDER_FIELDS, "user_id", "action",
+            .select(*order_fields, "user_id", "action",
                     F.when(F.col("action") == PURCHASE, F.col("vendor_product_id"))
                      .when(F.col("action") == CANCEL, F.lit("Cancelled"))
                      .when(F.col("action") == EXPIRE, F.lit("Expired")).alias("new_state"),

@@ -202,6 +202,31 @@ def approx_distinct_users_daily(analytics_events: DataFrame, rsd: float = 0.01)
             .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
 
 
+def cohort_lifetime_value(profiles: DataFrame, purchases: DataFrame, last_day: Column, days: int = 30) -> DataFrame:
+    """Payers and revenue of each install day and country, up to each of the first ``days`` days.
+
+    ``profiles`` carry ``created_at``; ``purchases`` are free of copies. Purchases are summed per
+    user and day before they meet the profiles. Days after ``last_day`` give no row.
+    """
+    cohorts = profiles.select("user_id", F.to_date("created_at").alias("cohort_date"), "country")
+    daily = (purchases.where(F.col("user_id").isNotNull()).groupBy("user_id", event_date().alias("day"))
+             .agg(F.sum("proceeds_usd").alias("revenue")))
+    bought = (daily.join(cohorts, "user_id").withColumn("day_n", F.datediff("day", "cohort_date"))
+              .where(F.col("day_n").between(0, days)))
+    is_first = F.col("day_n") == F.min("day_n").over(Window.partitionBy("user_id"))
+    none = F.lit(0).cast("bigint")
+    facts = (cohorts.select("cohort_date", "country", F.lit(0).alias("day_n"), F.lit(1).cast("bigint").alias("profiles"),
+                            none.alias("payers"), F.lit(0).cast(schemas.MONEY).alias("revenue"))
+             .unionByName(bought.select("cohort_date", "country", "day_n", none.alias("profiles"),
+                                        is_first.cast("bigint").alias("payers"), F.col("revenue").cast(schemas.MONEY).alias("revenue"))))
+    sums = [F.sum("profiles").alias("profiles"), F.sum("payers").alias("payers"), F.sum("revenue").cast(schemas.MONEY).alias("revenue")]
+    # What happened on a day counts for that day and all later ones.
+    return (facts.groupBy("cohort_date", "country", "day_n").agg(*sums)
+            .withColumn("day_n", F.explode(F.sequence("day_n", F.lit(days))))
+            .where(F.date_add("cohort_date", F.col("day_n")) <= last_day)
+            .groupBy("cohort_date", "country", "day_n").agg(*sums))
+
+
 def screen_views(valid_analytics: DataFrame) -> DataFrame:
     params = F.try_variant_get(F.col("parsed"), "$.event_params", "array<variant>")
     screens = F.filter(F.transform(params, lambda p: F.when(

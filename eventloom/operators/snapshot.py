@@ -101,6 +101,21 @@ def merge_snapshot(state: DataFrame, snapshot: DataFrame, run_time: Column) -> D
     return updated.unionByName(created)
 
 
+def change_feed(merged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Inserts and updates that turn a copy of ``stored`` into ``merged``, one row per profile.
+
+    ``changed_columns`` names the differing columns of an update; it is null for an insert.
+    Applying the rows again changes nothing.
+    """
+    old = stored.select("user_id", F.struct(*P.FEED_COLUMNS).alias("old"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in P.FEED_COLUMNS]))
+    is_new = F.col("old").isNull()
+    return (merged.join(old, "user_id", "left").where(is_new | (F.size(changed) > 0))
+            .select(F.when(is_new, "insert").otherwise("update").alias("change"), *schemas.PROFILE_COLUMNS,
+                    F.when(~is_new, changed).alias("changed_columns")))
+
+
 ENRICH_COLUMNS = ["city", "region", "country", "os", "app_version", "state"]
 
 

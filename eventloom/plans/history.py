@@ -46,6 +46,19 @@ def profile_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.profile_state_history(P.all_creations(billing, valid), P.all_writes(billing, valid))
 
 
+def stored_profile_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile versions from the lasting event table, whose events are ordered by time and id."""
+    events = _read(spark, base_dir, "stored_events")
+    creations = events.where(F.col("event_name").isin(*schemas.CREATION_EVENTS) & F.col("user_id").isNotNull())
+    order = ["event_ts", "event_id"]
+    return H.profile_state_history(creations, P.write_events(events, order), order)
+
+
+def profile_state_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profiles per subscription state at the end of each day on which the state changed."""
+    return H.state_daily(profile_state_history(spark, base_dir))
+
+
 def profile_as_of(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """build_profiles over the valid events at or before ``as_of``."""
     billing, valid = _inputs(spark, base_dir)

@@ -76,6 +76,11 @@ def merge_profile_snapshot(spark: SparkSession, base_dir: str, table_root: str |
     return spark.read.parquet(f"{root}/version={version}")
 
 
+def profile_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What a copy of the stored profiles must insert or update to include all later events."""
+    return S.change_feed(merged_profiles(spark, base_dir), _snapshot(spark, base_dir))
+
+
 def _valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _read(spark, base_dir, "subscription_rows")
     records = _read(spark, base_dir, "analytics_records")
@@ -107,6 +112,14 @@ def refresh_enriched_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{enriched_root}/version={second}")
 
 
+def partition_event_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Rewrite the lasting event table by day and user, and read it back."""
+    path = table_path or new_work_dir(spark, "events_by_day")
+    events = _read(spark, base_dir, "stored_events")
+    T.write_days(events, path)
+    return spark.read.parquet(path).select("event_date", *events.columns)
+
+
 # Messages -------------------------------------------------------------------
 
 def decode_trigger_messages(spark: SparkSession, base_dir: str) -> DataFrame:

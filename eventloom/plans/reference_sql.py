@@ -433,3 +433,102 @@ FROM ana_events GROUP BY 1, 2
 STREAM_DEDUPE_MESSAGES = """
 SELECT DISTINCT message_id, publish_time, data FROM trigger_messages
 """
+
+# Versions of each profile, from its creation (created) and writes, ordered by o, whose time is o.t.
+PROFILE_VERSIONS = """,
+steps AS (
+  SELECT w.user_id, w.o, false AS creates, w.o > c.o AS later,
+    CASE WHEN event_name <> 'subscription_renewed' THEN struct_pack(v := CASE event_name
+      WHEN 'subscription_cancelled' THEN 'Cancelled' WHEN 'subscription_expired' THEN 'Expired'
+      ELSE vendor_product_id END) END AS s,
+    CASE WHEN event_name NOT IN ('subscription_cancelled', 'subscription_expired')
+      THEN struct_pack(v := profile_total_revenue_usd) END AS r,
+    CASE WHEN event_name = 'subscription_cancelled' THEN struct_pack(v := cancellation_reason) END AS c
+  FROM writes w JOIN created c USING (user_id) WHERE w.o.t >= date_trunc('minute', c.o.t)
+  UNION ALL
+  SELECT user_id, o, true, false, NULL, NULL, NULL FROM created
+),
+running AS (
+  SELECT user_id, o, creates, later,
+    (last_value(s IGNORE NULLS) OVER w).v AS state,
+    (last_value(r IGNORE NULLS) OVER w).v AS profile_total_revenue_usd,
+    (last_value(c IGNORE NULLS) OVER w).v AS cancellation_reason
+  FROM steps WINDOW w AS (PARTITION BY user_id ORDER BY o, creates ROWS UNBOUNDED PRECEDING)
+),
+compared AS (
+  SELECT *, hash(state, profile_total_revenue_usd, cancellation_reason) AS now,
+    lag(hash(state, profile_total_revenue_usd, cancellation_reason)) OVER (PARTITION BY user_id ORDER BY o, creates) AS before
+  FROM running
+),
+versions AS (
+  SELECT user_id, row_number() OVER w AS version, o.t AS valid_from, lead(o.t) OVER w AS valid_to,
+    state, profile_total_revenue_usd, cancellation_reason
+  FROM compared WHERE creates OR later AND now <> before
+  WINDOW w AS (PARTITION BY user_id ORDER BY o, creates)
+)
+"""
+
+PROFILE_STATE_HISTORY = VALID_EVENTS + PROFILES + PROFILE_VERSIONS + "SELECT * FROM versions"
+
+STORED_PROFILE_STATE_HISTORY = """
+WITH created AS (
+  SELECT user_id, min(struct_pack(t := event_ts, i := event_id)) AS o FROM stored_events
+  WHERE user_id IS NOT NULL AND event_name IN ('first_open', 'first_event') GROUP BY 1
+),
+writes AS (
+  SELECT *, struct_pack(t := event_ts, i := event_id) AS o FROM stored_events
+  WHERE event_name IN ('subscription_started', 'non_subscription_purchase',
+        'subscription_renewed', 'subscription_cancelled', 'subscription_expired')
+)
+""" + PROFILE_VERSIONS + "SELECT * FROM versions"
+
+PROFILE_STATE_DAILY = VALID_EVENTS + PROFILES + PROFILE_VERSIONS + """,
+days AS (SELECT DISTINCT CAST(valid_from AS DATE) AS day FROM versions),
+ends AS (
+  SELECT d.day, v.user_id, v.state FROM days d JOIN versions v
+    ON v.valid_from < d.day + INTERVAL 1 DAY AND (v.valid_to IS NULL OR v.valid_to >= d.day + INTERVAL 1 DAY)
+),
+starts AS (
+  SELECT d.day, v.user_id, v.state FROM days d JOIN versions v
+    ON v.valid_from < d.day AND (v.valid_to IS NULL OR v.valid_to >= d.day)
+),
+moves AS (
+  SELECT e.day, e.state, s.state AS before, s.user_id IS NOT NULL AS existed
+  FROM ends e LEFT JOIN starts s USING (day, user_id)
+  WHERE s.user_id IS NULL OR e.state IS DISTINCT FROM s.state
+),
+changed AS (
+  SELECT day, state, 1 AS entered, 0 AS departed FROM moves
+  UNION ALL SELECT day, before, 0, 1 FROM moves WHERE existed
+),
+counts AS (SELECT day, state, sum(entered)::BIGINT AS entered, sum(departed)::BIGINT AS departed FROM changed GROUP BY 1, 2)
+SELECT c.day, c.state, (SELECT count(*) FROM ends e WHERE e.day = c.day AND e.state IS NOT DISTINCT FROM c.state) AS closing,
+  c.entered, c.departed
+FROM counts c
+"""
+
+PARTITION_EVENT_TABLE = """
+SELECT CAST(event_ts AT TIME ZONE 'UTC' AS DATE) AS event_date, * FROM stored_events
+"""
+
+COHORT_LIFETIME_VALUE = VALID_EVENTS + PROFILES + """,
+purchases AS (
+  SELECT DISTINCT user_id, event_name, event_datetime, event_ts, proceeds_usd, profile_total_revenue_usd,
+    cancellation_reason, vendor_product_id
+  FROM sub_events WHERE event_name IN ('subscription_started', 'subscription_renewed', 'non_subscription_purchase')
+),
+members AS (SELECT user_id, CAST(created_at AS DATE) AS cohort_date, country FROM profiles),
+grid AS (
+  SELECT m.*, n::INTEGER AS day_n FROM members m, range(31) r(n)
+  WHERE m.cohort_date + n::INTEGER <= (SELECT max(CAST(event_ts AS DATE)) FROM sub_events)
+),
+spent AS (
+  SELECT g.cohort_date, g.country, g.day_n, g.user_id, count(p.event_ts) AS bought, sum(p.proceeds_usd) AS revenue
+  FROM grid g LEFT JOIN purchases p
+    ON p.user_id = g.user_id AND CAST(p.event_ts AS DATE) BETWEEN g.cohort_date AND g.cohort_date + g.day_n
+  GROUP BY ALL
+)
+SELECT cohort_date, country, day_n, count(*) AS profiles, count(*) FILTER (WHERE bought > 0) AS payers,
+  coalesce(sum(revenue), 0) AS revenue
+FROM spent GROUP BY 1, 2, 3
+"""

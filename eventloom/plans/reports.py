@@ -100,6 +100,13 @@ def dedupe_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.dedupe_events(all_events(spark, base_dir, flatten=True))
 
 
+def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    billing = billing_events(spark, base_dir)
+    purchases = RP.dedupe_events(billing.where(F.col("event_name").isin(*RP.PAID_EVENTS)))
+    last_day = F.lit(billing.agg(F.max(F.to_date("event_ts"))).first()[0]).cast("date")
+    return RP.cohort_lifetime_value(profiles(spark, base_dir), purchases, last_day)
+
+
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.late_arrival_report(all_events(spark, base_dir))
 

@@ -74,6 +74,18 @@ def clustered_by_user(df: DataFrame) -> DataFrame:
             .drop("_salt"))
 
 
+def write_days(events: DataFrame, path: str) -> None:
+    """Write whole days of events below ``path``, partitioned by ``event_date`` (UTC) and
+    clustered by user within a day.
+
+    Only the days that ``events`` holds are replaced, so writing a day again changes nothing.
+    """
+    (events.withColumn("event_date", F.to_date("event_ts"))
+     .repartitionByRange("event_date", "user_id", "event_id")
+     .sortWithinPartitions("event_date", "user_id", "event_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+
+
 def input_id(rows: DataFrame, *keys: str) -> str:
     """A batch id derived from the distinct keys of its input: equal for a repeated batch only."""
     mark = rows.select(F.xxhash64(*keys).alias("h"), F.hash(*keys).alias("g")).distinct().agg(

@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["object_notices", "landed_objects", "subscription_rows", "analytics_records",
-          "trigger_messages", "profile_snapshot", "events", "customer", "nation", "region"]
+          "trigger_messages", "profile_snapshot", "stored_events", "events", "customer", "nation", "region"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -44,6 +44,11 @@ CASES = {
     "apply_cancellation_reasons": (profiles.apply_cancellation_reasons, sql.APPLY_CANCELLATION_REASONS),
     "insert_profiles": (profiles.insert_profiles, sql.INSERT_PROFILES),
     "sessionize_events": (history.sessionize_events, sql.SESSIONIZE_EVENTS),
+    "profile_state_history": (history.profile_state_history, sql.PROFILE_STATE_HISTORY),
+    "stored_profile_state_history": (history.stored_profile_state_history, sql.STORED_PROFILE_STATE_HISTORY),
+    "profile_state_daily": (history.profile_state_daily, sql.PROFILE_STATE_DAILY),
+    "partition_event_table": (profiles.partition_event_table, sql.PARTITION_EVENT_TABLE),
+    "cohort_lifetime_value": (reports.cohort_lifetime_value, sql.COHORT_LIFETIME_VALUE),
     "stream_sessions": (streams.stream_sessions, sql.STREAM_SESSIONS),
     "stream_event_counts_hourly": (streams.stream_event_counts_hourly, sql.STREAM_EVENT_COUNTS_HOURLY),
     "stream_dedupe_messages": (streams.stream_dedupe_messages, sql.STREAM_DEDUPE_MESSAGES),
