@@ -15,7 +15,7 @@ from eventloom.operators import identity as ID
 from eventloom.operators import normalize as N
 from eventloom.operators import profiles as P
 from eventloom.operators import sessions as SS
-from eventloom.session import new_work_dir, prepare_session
+from eventloom.session import checkpoint_dir, new_work_dir, prepare_session
 from eventloom.sinks import tables as T
 from eventloom.sources.tables import read_table
 
@@ -42,12 +42,14 @@ def sessionize_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     billing, valid = _inputs(spark, base_dir)
     return H.profile_state_history(P.all_creations(billing, valid), P.all_writes(billing, valid))
 
 
 def stored_profile_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile versions from the lasting event table, whose events are ordered by time and id."""
+    checkpoint_dir(spark)
     events = _read(spark, base_dir, "stored_events")
     creations = events.where(F.col("event_name").isin(*schemas.CREATION_EVENTS) & F.col("user_id").isNotNull())
     order = ["event_ts", "event_id"]
