@@ -6,7 +6,8 @@ bytes holds one seed whose hash is smallest in it, at the same place in all its
 the suffixes around seeds need sorting. And a radix sort goes on only within groups that are
 still equal: the first pass orders the seeds' hashes and drops seeds that occur once, the second
 orders the remaining seeds and drops those of a single document, and the last orders the strings
-around them in full.
+around them in full. A seed that occurs very often skips the second pass: its strings are ordered
+by themselves, one of each kind from every piece of the corpus, so no task gets all of them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SEED = 16                  # bytes of a seed
 CHUNK_BYTES = 6 << 20      # text whose seeds are found at a time
 BUCKET_BYTES = 6 << 20     # text per bucket, on average
 SLICE_BYTES = 6 << 20      # seed surroundings whose strings are ordered at a time
+CROWD = 1 << 14            # occurrences from which a seed's strings are dealt out one by one
 NO_ID = np.iinfo(np.int64).max  # stands for a null doc_id, which no document precedes
 
 _BASE = 0x9E3779B97F4A7C15
@@ -34,6 +36,8 @@ _BYTE = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) * np.uint6
 #: Fields of a record: the strings that share one seed of one document.
 _RECORD = {"doc": np.int64, "text": np.uint32, "start": np.uint32, "strings": np.uint8, "seed": np.uint8}
 _SPAN = {"doc": np.int64, "text": np.uint32, "start": np.uint32, "end": np.uint32}
+#: What one document holds of a string: the hash of the string, and the bytes that its copies cover.
+_STRING = {"string": np.uint64} | _SPAN
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -108,19 +112,19 @@ def _unpack(blobs: list[bytes], kinds: dict) -> tuple[dict[str, np.ndarray], np.
     return {name: np.concatenate(parts) for name, parts in fields.items()}, np.concatenate(rest)
 
 
-def _merged(spans: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Overlapping and touching spans of a document as one."""
+def _merged(spans: dict[str, np.ndarray], by: tuple[str, ...] = ("text", "doc")) -> dict[str, np.ndarray]:
+    """Overlapping and touching spans of a document, or of what else ``by`` names, as one."""
     if not len(spans["doc"]):
         return spans
-    order = np.lexsort((spans["start"], spans["text"], spans["doc"]))
-    doc, text, start, end = (spans[k][order] for k in ("doc", "text", "start", "end"))
-    other = np.concatenate(([True], (doc[1:] != doc[:-1]) | (text[1:] != text[:-1])))
+    order = np.lexsort((spans["start"], *(spans[k] for k in by)))
+    own, start, end = {k: spans[k][order] for k in by}, spans["start"][order], spans["end"][order]
+    other = np.concatenate(([True], np.any([k[1:] != k[:-1] for k in own.values()], axis=0)))
     # Ends rise within a document once each document is lifted above the one before it.
     lift = np.cumsum(other).astype(np.int64) << 32
     reach = np.maximum.accumulate(lift + end)
     first = np.flatnonzero(np.concatenate(([True], (lift + start)[1:] > reach[:-1])))
-    last = np.append(first[1:], len(doc)) - 1
-    return {"doc": doc[first], "text": text[first], "start": start[first], "end": (reach[last] - lift[last]).astype(np.uint32)}
+    last = np.append(first[1:], len(order)) - 1
+    return {k: v[first] for k, v in own.items()} | {"start": start[first], "end": (reach[last] - lift[last]).astype(np.uint32)}
 
 
 def _dealt(keys: np.ndarray, n: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -153,32 +157,58 @@ def _codes(hashes: _Hashes, seed: np.ndarray, buckets: int) -> np.ndarray:
     return (h >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32) | (h & np.uint64(0xFFFFFFFF))
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order, and the sum of the counts of each."""
+    if not len(keys):
+        return keys, counts
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+
+
 def _seed_lists(group: pa.Table, length: int, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """First pass: the seeds of a group of texts by bucket; those found twice are listed twice."""
-    found = [np.empty(0, np.uint64)]
+    """First pass: the seeds of a group of texts by bucket, and how often each occurs."""
+    found, often = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for _, _, data, offsets in _chunks(group):
         seed = _seeds(hashes := _Hashes(data), offsets, length)[3]
         codes, counts = np.unique(_codes(hashes, seed, buckets), return_counts=True)
-        found.append(np.repeat(codes, np.minimum(counts, 2)))
-    codes = np.sort(np.concatenate(found))
-    codes = codes[np.concatenate((codes[2:] != codes[:-2], [True] * min(2, len(codes))))]
+        found.append(codes)
+        often.append(counts)
+    codes, counts = _summed(np.concatenate(found), np.concatenate(often))
+    counts = np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16)
     for b, rows in _dealt((codes >> np.uint64(32)).astype(np.int64), buckets):
-        yield b, codes[rows].astype(np.uint32).tobytes()
+        yield b, codes[rows].astype(np.uint32).tobytes() + counts[rows].tobytes()
+
 
+def _shared_lists(lists: list[bytes], crowd: int) -> list[tuple[bytes, bytes]]:
+    """Of each list of seeds those that occur again, in it or in another one, and of these the
+    ones that occur ``crowd`` times or more in all lists."""
+    own = [np.frombuffer(x, np.uint32, len(x) // 6) for x in lists]
+    counts = [np.frombuffer(x, np.uint16, offset=len(x) // 6 * 4) for x in lists]
+    seeds, counts = _summed(np.concatenate(own), np.concatenate(counts))
+    shared, crowded = seeds[counts > 1], seeds[counts >= max(2, crowd)]
+    return [(x[np.isin(x, shared)].tobytes(), x[np.isin(x, crowded)].tobytes()) for x in own]
 
-def _shared_lists(lists: list[bytes]) -> list[bytes]:
-    """Of each list of seeds those that occur again, in it or in another one."""
-    own = [np.frombuffer(x, np.uint32) for x in lists]
-    seeds, counts = np.unique(np.concatenate(own), return_counts=True)
-    shared = seeds[counts > 1]
-    return [np.unique(x[np.isin(x, shared)]).tobytes() for x in own]
 
+def _crowded(hashes: _Hashes, begins: np.ndarray, record: dict[str, np.ndarray], length: int) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """The strings of seeds that occur very often: spans that are settled already, and for each
+    different string what its smallest document holds of it."""
+    strings = record["strings"].astype(np.int64)
+    place, of = _ranges(begins, strings), np.repeat(np.arange(len(begins)), strings)
+    start = (record["start"][of] + place - begins[of]).astype(np.uint32)
+    found = {"string": hashes.of(place, place + length), "doc": record["doc"][of], "text": record["text"][of], "start": start, "end": start + np.uint32(length)}
+    settled = _lowest(found["string"], found["doc"]) < found["doc"]
+    return {k: found[k][settled] for k in _SPAN}, _merged({k: v[~settled] for k, v in found.items()}, ("text", "doc", "string"))
 
-def _chunk(ids: np.ndarray, texts: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int, buckets: int, shared: np.ndarray) -> Iterator[tuple[int, bytes | None, bytes | None]]:
+
+def _chunk(ids: np.ndarray, texts: np.ndarray, data: np.ndarray, offsets: np.ndarray, length: int, buckets: int, shared: np.ndarray, crowded: np.ndarray = np.empty(0, np.uint64)) -> Iterator[tuple[int, bytes | None, bytes | None]]:
     """Surroundings of the shared seeds by bucket, and spans that are settled already.
 
     Of equal surroundings only those of the smallest document go on; in later documents all their
     strings are repeats. So a passage that many documents share is sent once from each chunk.
+    Where it ends, the surroundings differ in every document. The strings of ``crowded`` seeds are
+    therefore dealt out by their own hashes, to a second set of buckets that follows the first.
     """
     hashes = _Hashes(data)
     doc, start, strings, seed = _seeds(hashes, offsets, length)
@@ -190,11 +220,18 @@ def _chunk(ids: np.ndarray, texts: np.ndarray, data: np.ndarray, offsets: np.nda
     end = start + strings + length - 1
     record = {"doc": ids[doc], "text": texts[doc], "start": start - offsets[doc], "strings": strings, "seed": seed - start}
     settled = _lowest(hashes.of(start, end), record["doc"]) < record["doc"]
-    if settled.any():
-        spans = {k: record[k][settled] for k in ("doc", "text", "start")} | {"end": (end - offsets[doc])[settled]}
-        yield int(ids[0] % buckets), None, _pack(_merged(spans), _SPAN)
+    spans = {k: record[k][settled] for k in ("doc", "text", "start")} | {"end": (end - offsets[doc])[settled]}
     bucket = (codes >> np.uint64(32)).astype(np.int64)
     bucket[settled] = buckets
+    often = np.flatnonzero(np.isin(codes, crowded) & ~settled)
+    if len(often):
+        bucket[often] = buckets
+        more, strings = _crowded(hashes, start[often], {k: v[often] for k, v in record.items()}, length)
+        spans = {k: np.concatenate((v, more[k])) for k, v in spans.items()}
+        for b, rows in _dealt((strings["string"] % np.uint64(buckets)).astype(np.int64), buckets):
+            yield buckets + b, _pack({k: v[rows] for k, v in strings.items()}, _STRING), None
+    if len(spans["doc"]):
+        yield int(ids[0] % buckets), None, _pack(_merged(spans), _SPAN)
     for b, rows in _dealt(bucket, buckets):
         yield b, _pack({k: v[rows] for k, v in record.items()}, _RECORD, data[_ranges(start[rows], end[rows] - start[rows])]), None
 
@@ -226,13 +263,14 @@ def _repeats(record: dict[str, np.ndarray], data: np.ndarray, length: int) -> It
         yield _merged({"doc": doc[gone], "text": record["text"][of][gone], "start": place, "end": place + length})
 
 
-def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts in a smaller ``doc_id``.
 
     Texts are UTF-8 bytes; strings are judged on the input and never cross documents. Reads
     ``doc_id`` and ``text``; returns ``doc_id, n_bytes, spans, kept`` for every row: the maximal
     removed byte ranges, and the remaining bytes. Null texts are empty. A null ``doc_id`` counts as
     larger than all others. Rows that share a ``doc_id`` do not remove each other's bytes.
+    Seeds that occur ``crowd`` times or more are spread over many tasks; results do not depend on it.
     """
     if not SEED <= length < 256:
         raise ValueError(f"length must lie between {SEED} and 255")
@@ -241,7 +279,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = texts.withColumn("text_id", F.crc32("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 7
-    seed_lists, shared_lists = "bucket long, part long, seeds binary", "part long, bucket long, seeds binary"
+    seed_lists, shared_lists = "bucket long, part long, seeds binary", "part long, bucket long, seeds binary, crowded binary"
     records = "bucket long, records binary, spans binary"
 
     def table(rows: list[tuple], schema: str) -> pa.Table:
@@ -254,17 +292,23 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     def compare_seeds(group: pa.Table) -> pa.Table:
         parts, bucket = group["part"].to_pylist(), group["bucket"][0].as_py()
-        return table([(p, bucket, x) for p, x in zip(parts, _shared_lists(group["seeds"].to_pylist())) if x], shared_lists)
+        return table([(p, bucket, *x) for p, x in zip(parts, _shared_lists(group["seeds"].to_pylist(), crowd)) if x[0]], shared_lists)
 
     def surroundings(group: pa.Table, sent: pa.Table) -> pa.Table:
-        shared = [np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, x in zip(sent["bucket"].to_pylist(), sent["seeds"].to_pylist())]
-        shared = np.concatenate([np.empty(0, np.uint64), *shared])
-        return table([row for piece in _chunks(group) for row in _chunk(*piece, length, buckets, shared)] if len(shared) else [], records)
+        shared, crowded = (np.concatenate([np.empty(0, np.uint64), *(
+            np.frombuffer(x, np.uint32).astype(np.uint64) | np.uint64(b << 32) for b, x in zip(sent["bucket"].to_pylist(), sent[name].to_pylist()))]) for name in ("seeds", "crowded"))
+        return table([row for piece in _chunks(group) for row in _chunk(*piece, length, buckets, shared, crowded)] if len(shared) else [], records)
 
     def last_pass(group: pa.Table) -> pa.Table:
         settled, _ = _unpack([x for x in group["spans"].to_pylist() if x], _SPAN)
-        record, data = _unpack([x for x in group["records"].to_pylist() if x], _RECORD)
-        found = [settled, *(_repeats(record, data, length) if len(record["doc"]) else ())]
+        sent = [x for x in group["records"].to_pylist() if x]
+        if group["bucket"][0].as_py() >= buckets:
+            strings, _ = _unpack(sent, _STRING)
+            again = _lowest(strings["string"], strings["doc"]) < strings["doc"]
+            found = [{k: strings[k][again] for k in _SPAN}]
+        else:
+            record, data = _unpack(sent, _RECORD)
+            found = [settled, *(_repeats(record, data, length) if len(record["doc"]) else ())]
         return pa.Table.from_batches([_send({k: np.concatenate([f[k].astype(kind) for f in found]) for k, kind in _SPAN.items()}, buckets)])
 
     def cut(group: pa.Table, sent: pa.Table) -> pa.Table:

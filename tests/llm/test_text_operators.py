@@ -40,8 +40,9 @@ def frame(spark, rows):
     return spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, part string, fp int").repartition(3)
 
 
-def test_repeated_passages(spark, documents):
-    got = passages.repeated_passages(frame(spark, documents), 50).collect()
+@pytest.mark.parametrize("crowd", [2, 9, passages.CROWD])
+def test_repeated_passages(spark, documents, crowd):
+    got = passages.repeated_passages(frame(spark, documents), 50, crowd).collect()
     earliest = {}
     key = lambda d: float("inf") if d is None else d
     for d, t in documents:
@@ -78,6 +79,21 @@ def test_passages_across_small_chunks_and_slices(spark, documents, monkeypatch):
     assert gone == {d: s for d, s in whole.items() if s}
 
 
+def test_strings_around_a_frequent_seed_are_spread():
+    rng, buckets, sizes = random.Random(6), 16, {}
+    shared = words(rng, 12)
+    for piece in range(8):
+        raw = [f"{rng.getrandbits(200):050x}{shared}{rng.getrandbits(200):050x}".encode() for _ in range(200)]
+        data, offsets = np.frombuffer(b"".join(raw), np.uint8), np.concatenate(([0], np.cumsum([len(x) for x in raw])))
+        hashes = passages._Hashes(data)
+        codes, counts = np.unique(passages._codes(hashes, passages._seeds(hashes, offsets, 50)[3], buckets), return_counts=True)
+        often = codes[counts > 50]
+        for b, records, _ in passages._chunk(np.arange(200) * 8 + piece, np.zeros(200, np.uint32), data, offsets, 50, buckets, often, often):
+            sizes[b] = sizes.get(b, 0) + len(records or b"")
+    sizes = [n for n in sizes.values() if n]
+    assert len(sizes) == buckets and max(sizes) < 2 * min(sizes)
+
+
 def simhash_of(text, shingle):
     parts = (text or "").translate({c: c + 32 for c in range(65, 91)})
     parts = [w for w in "".join(" " if c in "\t\n\x0b\x0c\r" else c for c in parts).split(" ") if w]
