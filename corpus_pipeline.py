@@ -3,6 +3,8 @@
 Each stage reads the documents that the one before it kept, as Parquet, and applies one operator
 to all of them: junk is dropped, repeated lines are cut, one document of each near-duplicate group
 stays, documents with benchmark items are dropped, and the rest is tokenized.
+
+Ids may be missing or repeated, so what is decided about a text is joined by the text's hash.
 """
 
 from __future__ import annotations
@@ -18,16 +20,26 @@ from eventloom.llm.queries import LIKELY, WORD_TOKENIZER
 from eventloom.session import new_work_dir
 
 
-def _only(docs: DataFrame, keep: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``keep``."""
-    return docs.join(keep.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+NO_ID = (1 << 63) - 1  # stands for a null doc_id, which comes after all others
+
+
+def _by_text(docs: DataFrame) -> DataFrame:
+    """The texts, each with its hash as ``doc_id``."""
+    return docs.select(F.xxhash64("text").alias("doc_id"), "text")
+
+
+def _joined(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """The documents whose text is (``left_semi``) or is not (``left_anti``) in ``found``, which
+    an operator made from ``_by_text``."""
+    rows = docs.select(F.xxhash64("text").alias("doc_id"), F.struct("*").alias("row"))
+    return rows.join(found.select("doc_id").distinct(), "doc_id", how).select("row.*")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects; it learns from the labelled ones."""
     labels = open_table(spark, sf_dir, "labels").where("quality is not null").select("doc_id", F.col("quality").alias("label"))
     labelled = open_table(spark, sf_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
-    return _only(docs, quality.quality_scores(docs, labelled).where(F.col("score") >= LIKELY))
+    return _joined(docs, quality.quality_scores(_by_text(docs), labelled).where(F.col("score") >= LIKELY), "left_semi")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,14 +50,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    return _only(docs, simhash.near_duplicates(docs, shingle=4, max_bits=4).where("doc_id = component_id"))
+    """Keep one document of each near-duplicate group: the one with the smallest id, and of several
+    with that id any one. A document without id stays only if its whole group has none."""
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_id"), F.struct("*").alias("row"))
+    groups = (simhash.near_duplicates(_by_text(docs), shingle=4, max_bits=4)
+              .select(F.col("doc_id").alias("text_id"), "component_id").distinct())
+    first = (rows.groupBy("text_id").agg(F.min("id").alias("id")).join(groups, "text_id")
+             .groupBy("component_id").agg(F.min(F.struct("id", "text_id")).alias("first")).select("first.*"))
+    return rows.join(first, ["id", "text_id"], "left_semi").dropDuplicates(["id", "text_id"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    leaks = decontaminate.benchmark_matches(docs, open_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return _joined(docs, decontaminate.benchmark_matches(_by_text(docs), open_table(spark, sf_dir, "benchmark")), "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
