@@ -1,13 +1,12 @@
 """Removal of byte strings that already occur in an earlier document.
 
-A suffix array of the corpus, sorted only as deep as the shortest string of interest, would
-put equal strings side by side. Two facts keep the sort small. Every string of ``length``
-bytes holds one seed whose hash is smallest in it, at the same place in all its copies, so only
-the suffixes around seeds need sorting. And a radix sort goes on only within groups that are
-still equal: the first pass orders the seeds' hashes and drops seeds that occur once, the second
-orders the remaining seeds and drops those of a single document, and the last orders the strings
-around them in full. A seed that occurs very often skips the second pass: its strings are ordered
-by themselves, one of each kind from every piece of the corpus, so no task gets all of them.
+Equal strings are found by grouping 64-bit hashes; neither suffixes nor bytes are sorted. Every
+string of ``length`` bytes holds one seed whose hash is smallest in it, at the same place in all its
+copies, so only strings around seeds that occur again need comparing. The first pass groups the
+seeds' hashes and drops seeds that occur once, the second drops those of a single document, and the
+last groups the hashes of the strings around the others. A seed that occurs very often skips the
+second pass: its strings are dealt out by their own hashes, one of each kind from every piece of the
+corpus, so no task gets all of them.
 """
 
 from __future__ import annotations
