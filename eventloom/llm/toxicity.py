@@ -19,19 +19,31 @@ HASHES = 1 << 31   # far more than there are words, so that no word shares a wei
 STEPS = 400
 RATE = 0.05
 PURE = 0.3         # estimated share of toxic texts among those with a word, at least
-LEAST_SHARE = 0.03 # of the toxic texts that a word or stem must occur in; copies of one text fall short
 MOST = 5           # occurrences of a word in one text that fitting counts
 SIGNIFICANT = 4.0  # standard errors by which a word must be more frequent among toxic texts
 
 
+def _distinct(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The labels, with -1 for texts whose words occurred in the same order of first use before."""
+    seen, out = set(), labels.astype(np.int64)
+    for row, (label, start, end) in enumerate(zip(labels.tolist(), starts.tolist(), starts[1:].tolist())):
+        key = label, ids[start:end].tobytes()
+        if key in seen:
+            out[row] = -1
+        seen.add(key)
+    return out
+
+
 def _telling(labels: np.ndarray, of: np.ndarray, column: np.ndarray, prior: float) -> np.ndarray:
     """Columns that occur in significantly more of the toxic texts than of the unlabelled ones."""
     toxic, rest = max(1, int((labels == 1).sum())), max(1, int((labels == 0).sum()))
     in_toxic, in_all = np.bincount(column[labels[of] == 1], minlength=column.max(initial=0) + 1), np.bincount(column)
-    share = (in_all + 1) / (toxic + rest + 2)
-    error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / rest))
-    a, b = in_toxic / toxic, (in_all - in_toxic) / rest
-    return np.flatnonzero((a - b > SIGNIFICANT * error) & (prior * a > PURE * b) & (a > LEAST_SHARE))
+    # By likelihood ratio, which also holds for words that few texts have.
+    chance, in_rest = toxic / (toxic + rest), in_all - in_toxic
+    ratio = 2 * (in_toxic * np.log(np.maximum(in_toxic, 1) / np.maximum(in_all, 1) / chance)
+                 + in_rest * np.log(np.maximum(in_rest, 1) / np.maximum(in_all, 1) / (1 - chance)))
+    a, b = in_toxic / toxic, in_rest / rest
+    return np.flatnonzero((a > b) & (ratio > SIGNIFICANT ** 2) & (prior * a > PURE * b))
 
 
 def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndarray, prior: float) -> tuple[dict[int, float], float]:
@@ -41,7 +53,9 @@ def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndar
         return {}, bias
     of = np.repeat(np.arange(len(labels)), np.diff(starts))
     words, word = np.unique(ids, return_inverse=True)
-    telling = _telling(labels, of, word, prior)
+    once = _distinct(labels, starts, ids)  # copies of one text do not make its words telling
+    own = once[of] >= 0
+    telling = _telling(once, of[own], word[own], prior)
     if not len(telling):
         return {}, bias
     column = np.full(len(words), -1)

@@ -283,6 +283,18 @@ def test_classifiers_on_held_out_texts(spark):
     assert len(scores) == 301 and accuracy(scores, rest) > 0.95
 
 
+def test_rare_toxic_words_are_learned_but_not_those_of_copies():
+    """Word 1 is in 2 % of the toxic texts; word 2 is in as many, all copies of one text."""
+    rng = np.random.default_rng(5)
+    texts = [rng.choice(np.arange(10, 5000), 20, replace=False) for _ in range(4000)]
+    texts[:40] = [np.append(t, 1) for t in texts[:40]]
+    texts[40:80] = [np.append(texts[40], 2)] * 40
+    labels, starts = np.repeat([1, 0], 2000), np.concatenate(([0], np.cumsum([len(t) for t in texts])))
+    ids = np.concatenate(texts).astype(np.int32)
+    weights, _ = toxicity.fit(labels, starts, ids, np.ones(len(ids)), 0.1)
+    assert weights[1] > 1 and 2 not in weights
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, label int")
     items = spark.createDataFrame([], "item_id long, text string")
