@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import bpe, decontaminate, lines, passages, quality, simhash, topk, toxicity, urls, warc
+from eventloom.llm import bpe, decontaminate, divergence, lines, passages, quality, simhash, topk, toxicity, urls, warc
 from eventloom.llm.columns import held_out, open_table
 from eventloom.session import new_work_dir
 
@@ -106,3 +106,42 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten vectors nearest to every hundredth vector, by exact integer inner product."""
     return topk.top_k(open_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def audit_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each source differs from the other sources of its language, and the words it prefers."""
+    return divergence.source_divergence(open_table(spark, base_dir, "documents"), min_docs=30, top=50)
+
+
+# What ``audit_sources`` returns, for DuckDB over a view named ``documents``.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                            '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+  FROM documents
+), words AS (SELECT doc, lang, source, unnest(terms) AS term FROM docs),
+kept AS (SELECT lang, term, count(*) AS n FROM words GROUP BY ALL HAVING count(DISTINCT doc) >= 30),
+langs AS (SELECT lang, count(term) AS v, coalesce(sum(n), 0) AS total FROM (SELECT DISTINCT lang FROM docs) LEFT JOIN kept USING (lang) GROUP BY lang),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (SELECT lang, source, term, count(*) AS n FROM words SEMI JOIN kept USING (lang, term) GROUP BY ALL),
+full_counts AS (
+  SELECT s.lang, s.source, k.term, coalesce(c.n, 0) AS n, k.n AS lang_n, sum(coalesce(c.n, 0)) OVER (PARTITION BY s.lang, s.source) AS total
+  FROM sources s JOIN kept k USING (lang) LEFT JOIN counts c USING (lang, source, term)
+), shares AS (
+  SELECT f.lang, f.source, f.term, f.n, (1 + (1000000000::HUGEINT * (f.n + 5)) // (f.total + 5 * l.v)::HUGEINT)::BIGINT AS p,
+         (1 + (1000000000::HUGEINT * (f.lang_n + 5)) // (l.total + 5 * l.v)::HUGEINT)::BIGINT AS q
+  FROM full_counts f JOIN langs l USING (lang)
+), found AS (
+  SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(d.value, 0) AS value
+  FROM sources a JOIN sources b ON a.lang = b.lang AND a.source <> b.source
+  LEFT JOIN (SELECT x.lang, x.source, y.source AS item, sum(abs(x.p - y.p))::BIGINT AS value
+             FROM shares x JOIN shares y ON x.lang = y.lang AND x.term = y.term GROUP BY ALL) d
+    ON d.lang = a.lang AND d.source = a.source AND d.item = b.source
+  UNION ALL
+  SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, encode(item))::INT AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 50
+"""
