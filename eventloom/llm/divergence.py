@@ -26,7 +26,7 @@ from eventloom.session import new_work_dir
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _SLICE = 1 << 22  # bytes of a text that are split into words at a time
 _HELD_TERMS = 300_000  # counted words that a task holds before it passes them on
-_CELLS = 1 << 20  # shares of (term, source) that are compared at a time
+_CELLS = 1 << 17  # shares of (term, source) that are compared at a time
 _FOLD_ROWS = 100_000
 
 

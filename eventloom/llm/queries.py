@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.llm import bpe, decontaminate, divergence, lines, passages, quality, simhash, topk, toxicity, urls, warc
+from eventloom.llm import alignment, bpe, decontaminate, divergence, lines, passages, quality, simhash, topk, toxicity, urls, warc
 from eventloom.llm.columns import held_out, open_table
 from eventloom.session import new_work_dir
 
@@ -23,6 +23,8 @@ URL_RULES = [
     ("block", "net", "/fr/"),
 ]
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 LIKELY = 0.3  # score from which a document is predicted to have the label
 
 
@@ -108,6 +110,13 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return topk.top_k(open_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
 
 
+def align_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary correspond in every document."""
+    files = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER)]
+    aligned = alignment.align_tokenizers(open_table(spark, base_dir, "documents"), *files)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def audit_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each source differs from the other sources of its language, and the words it prefers."""
     return divergence.source_divergence(open_table(spark, base_dir, "documents"), min_docs=30, top=50)
