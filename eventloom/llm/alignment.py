@@ -15,8 +15,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,14 +29,11 @@ from sentencepiece import SentencePieceProcessor
 
 from eventloom.session import new_work_dir
 
-BLOCK_BYTES = 4 << 20  # text that is aligned at a time; a longer document makes a block of its own
+BLOCK_BYTES = 1 << 20  # text that is aligned at a time; a longer document makes a block of its own
 
 # How byte-level vocabularies split text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPACED_WORD = re.compile(" +[^ ]*")
-KNOWN_WORDS = 400_000  # encoded words that a Python worker remembers; then it starts anew
-
 _DOCUMENT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _BLOCKS = f"block long, doc_id long, {_DOCUMENT}, links array<int>, times array<int>, pairs array<long>, docs array<int>"
 
@@ -66,33 +61,6 @@ def _joined(parts: pa.Array, doc: np.ndarray, n_docs: int) -> tuple[bytes, list[
     return parts.buffers()[2].to_pybytes() if len(parts) else b"", ends[np.searchsorted(doc, np.arange(n_docs + 1))].tolist()
 
 
-class Pieces:
-    """Encoder for a sentencepiece model that marks spaces and never joins one to what precedes it,
-    so that each word, with the spaces before it, has its ids wherever it stands."""
-
-    def __init__(self, path: str):
-        self.model = SentencePieceProcessor(model_file=path)
-        self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any("▁" in piece.lstrip("▁") for piece in self.pieces):
-            raise ValueError(f"{path} has pieces with a space after other characters")
-        self.known: dict[str, bytes] = {}
-
-    def tokens(self) -> list[bytes]:
-        """The bytes of each id."""
-        return [bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) or self.model.is_unknown(i)
-                else piece.replace("▁", " ").encode() for i, piece in enumerate(self.pieces)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        words = [_SPACED_WORD.findall(" " + text) if text else [] for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        if new := list(set().union(*words).difference(self.known)):
-            # The model puts one space before each text itself, but not before an empty one.
-            ids = self.model.encode([word[1:] for word in new], num_threads=1)
-            self.known.update((word, array("i", own or [self.model.piece_to_id("▁")]).tobytes()) for word, own in zip(new, ids))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), np.int32) for own in words]
-
-
 class Aligner:
     """Both tokenizers, and the links between their tokens."""
 
@@ -104,9 +72,12 @@ class Aligner:
         self.encode_a = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ids, special_tokens={}).encode_ordinary
         of_id = {i: token for token, i in ids.items()}
         self.a = Vocabulary([of_id.get(i, b"") for i in range(max(of_id) + 1)], "|")
-        pieces = Pieces(piece_file)
-        self.encode_b = pieces.encode
-        self.b = Vocabulary(pieces.tokens(), ";")
+
+        model = SentencePieceProcessor(model_file=piece_file)
+        self.encode_b = lambda texts: model.encode(texts, num_threads=1)
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        self.b = Vocabulary([bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i)
+                             else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)], ";")
         self.decimals = pa.array(self.a.decimals + self.b.decimals, pa.string())
 
     def align(self, texts: list[str]) -> pa.Table:
