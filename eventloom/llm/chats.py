@@ -36,11 +36,11 @@ def replies_by_turn(turns: DataFrame) -> DataFrame:
     return turns.select("conv_id", place.alias("message"), F.when(place > 1, place - 1).alias("reply_to"), "role", "text", F.lit(0.0).alias("score"))
 
 
-def _look_up(rows: DataFrame, at: str, found: DataFrame) -> DataFrame:
-    """``rows`` with the columns of the message ``at``, where there is one; null conversations match."""
+def _look_up(rows: DataFrame, at: str, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the columns of the message ``at`` of their conversation, which may be null."""
     found = found.withColumnsRenamed({"conv_id": "found_conv", "message": "found_message"})
     same = rows["conv_id"].eqNullSafe(found["found_conv"]) & (rows[at] == found["found_message"])
-    return rows.join(found, same, "left").drop("found_conv")
+    return rows.join(found, same, how).drop("found_conv")
 
 
 def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -62,39 +62,42 @@ def formatted_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
                            *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")])).alias("first")
     messages.where("message is not null").groupBy(_KEYS).agg(first).select(*_KEYS, "first.*").write.parquet(f"{path}/messages")
 
-    def stored(name: str) -> DataFrame:
-        return spark.read.parquet(f"{path}/{name}")
-
-    # jumps-N leads from each message to the one 2^N above it, if there is one.
-    jumps = _look_up(stored("messages").select(*_KEYS, "reply_to", "score"), "reply_to", stored("messages").select(_KEYS))
-    jumps = jumps.select(*_KEYS, F.col("found_message").alias("up"), F.lit(1).cast("long").alias("depth"), "score")
-    n_messages, rounds = stored("messages").count(), 0
-    jumps.write.parquet(f"{path}/jumps-0")
-    while 1 << rounds < n_messages and not stored(f"jumps-{rounds}").where("up is not null").isEmpty():
-        above = stored(f"jumps-{rounds}").withColumnsRenamed({"up": "next", "depth": "more", "score": "added"})
-        _look_up(stored(f"jumps-{rounds}"), "up", above).select(
-            *_KEYS, F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score")).write.parquet(f"{path}/jumps-{rounds + 1}")
-        rounds += 1
-
-    answered = stored("jumps-0").where("up is not null").select("conv_id", F.col("up").alias("message"), F.lit(True).alias("answered")).distinct()
-    ends = _look_up(stored(f"jumps-{rounds}").where("up is null"), "message", answered).where("answered is null")
+    def stored(*names: str) -> DataFrame:
+        return spark.read.parquet(*[f"{path}/{name}" for name in names])
+
+    # up-N holds the messages with at least 2^N above them, and where 2^N steps up lead. The last
+    # round of a message has no "up": it has counted all messages from it to the first.
+    own = _look_up(stored("messages").select(*_KEYS, "reply_to", "score"), "reply_to", stored("messages").select(_KEYS), "left")
+    own.select(*_KEYS, F.col("found_message").alias("up"), F.lit(1).cast("long").alias("depth"), "score", F.lit(0).alias("round")).write.parquet(f"{path}/up-0")
+    n_messages, rounds = stored("messages").count(), ["up-0"]
+    while 1 << len(rounds) < 2 * n_messages and not stored(rounds[-1]).where("up is not null").isEmpty():
+        last = F.col("round") == len(rounds) - 1
+        above = stored(*rounds).where(F.col("up").isNull() | last).withColumnsRenamed({"up": "next", "depth": "more", "score": "added"}).drop("round")
+        _look_up(stored(rounds[-1]).where("up is not null"), "up", above).select(
+            *_KEYS, F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("score") + F.col("added")).alias("score"),
+            F.lit(len(rounds)).alias("round")).write.parquet(f"{path}/up-{len(rounds)}")
+        rounds.append(f"up-{len(rounds)}")
+
+    answered = stored("up-0").where("up is not null").select("conv_id", F.col("up").alias("message")).distinct()
+    ends = _look_up(stored(*rounds).where("up is null"), "message", answered, "left").where("found_message is null")
     best = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message"))
-    turns = ends.withColumn("branch", best).where(F.col("branch") <= branches).select("conv_id", "branch", "score", F.col("message").alias("at"), F.col("depth").alias("place"))
-    for i in reversed(range(rounds)):
-        here, there = F.struct("at", "place"), F.struct(F.col("up").alias("at"), (F.col("place") - (1 << i)).alias("place"))
-        turns = (_look_up(turns, "at", stored(f"jumps-{i}").select(*_KEYS, "up"))
-                 .select("conv_id", "branch", "score", F.explode(F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))).alias("turn"))
-                 .select("conv_id", "branch", "score", "turn.*"))
+    (ends.withColumn("branch", best).where(F.col("branch") <= branches)
+     .select("conv_id", "branch", F.col("score").alias("total"), F.col("message").alias("at"), F.col("depth").alias("place")).write.parquet(f"{path}/turns"))
+    turns = ["turns"]
+    for i in reversed(range(len(rounds) - 1)):
+        lower = stored(*turns).where(F.col("place") > 1 << i)
+        _look_up(lower, "at", stored(rounds[i]).where("up is not null").select(*_KEYS, "up")).select(
+            "conv_id", "branch", "total", F.col("up").alias("at"), (F.col("place") - (1 << i)).alias("place")).write.parquet(f"{path}/turns-{i}")
+        turns.append(f"turns-{i}")
 
     opening, text = F.concat(F.lit("<turn "), F.url_encode("role"), F.lit(">")), escaped(F.col("text"))
     branch = Window.partitionBy("conv_id", "branch")
-    written = _look_up(turns, "at", stored("messages").drop("reply_to", "score")).select(
-        "conv_id", "branch", "score", "place", (F.col("role") == "assistant").alias("learned"),
+    written = _look_up(stored(*turns), "at", stored("messages").drop("reply_to", "score")).select(
+        "conv_id", "branch", "total", "place", (F.col("role") == "assistant").alias("learned"),
         F.concat(opening, text, F.lit(_CLOSE)).alias("turn"), F.octet_length(opening).alias("skip"), F.octet_length(text).alias("length"))
     before = F.sum(F.octet_length("turn").cast("long")).over(branch.orderBy("place")) - F.octet_length("turn")
     whole = F.array_sort(F.collect_list(F.struct("place", "turn", "learned", F.struct((F.col("before") + F.col("skip")).alias("start"), "length").alias("span"))))
-    return (written.withColumn("before", before).groupBy("conv_id", "branch").agg(F.first("score").alias("score"), whole.alias("turns"))
+    return (written.withColumn("before", before).groupBy("conv_id", "branch").agg(F.first("total").alias("score"), whole.alias("turns"))
             .select("conv_id", "branch", "score", F.array_join("turns.turn", "").alias("text"),
                     F.transform(F.filter("turns", lambda t: t["learned"]), lambda t: t["span"]).alias("loss")))
 
