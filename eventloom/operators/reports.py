@@ -227,14 +227,15 @@ def cohort_lifetime_value(profiles: DataFrame, purchases: DataFrame, last_day: C
             .groupBy("cohort_date", "country", "day_n").agg(*sums))
 
 
-def screen_views(valid_analytics: DataFrame) -> DataFrame:
+def screen_views(valid_analytics: DataFrame, *kept: Column) -> DataFrame:
+    """The screen of every view, beside the columns ``kept`` of its event."""
     params = F.try_variant_get(F.col("parsed"), "$.event_params", "array<variant>")
     screens = F.filter(F.transform(params, lambda p: F.when(
         F.try_variant_get(p, "$.key", "string") == "screen_name",
         F.when(R.variant_type(F.try_variant_get(p, "$.value.string_value", "variant")) == "STRING",
                F.try_variant_get(p, "$.value.string_value", "string")))),
         lambda s: s.isNotNull())
-    return valid_analytics.select(F.explode(screens).alias("screen"))
+    return valid_analytics.select(*kept, F.explode(screens).alias("screen"))
 
 
 def top_screens(valid_analytics: DataFrame, k: int = 20) -> DataFrame:

@@ -532,3 +532,24 @@ SELECT cohort_date, country, day_n, count(*) AS profiles, count(*) FILTER (WHERE
   coalesce(sum(revenue), 0) AS revenue
 FROM spent GROUP BY 1, 2, 3
 """
+
+SCREEN_BEFORE_PURCHASE = VALID_EVENTS + """,
+purchases AS (
+  SELECT DISTINCT user_id, event_name, event_ts, proceeds_usd, profile_total_revenue_usd, cancellation_reason, vendor_product_id
+  FROM sub_events WHERE event_name IN ('subscription_started', 'non_subscription_purchase') AND user_id IS NOT NULL
+),
+params AS (
+  SELECT CASE WHEN json_type(jr, '$.user_id') = 'VARCHAR' THEN json_extract_string(jr, '$.user_id') END AS user_id,
+    make_timestamp(micros) AS event_ts, unnest(json_extract(jr, '$.event_params[*]')) AS p
+  FROM ana_valid
+),
+views AS (
+  SELECT user_id, event_ts, min(json_extract_string(p, '$.value.string_value')) AS screen FROM params
+  WHERE user_id IS NOT NULL AND json_extract_string(p, '$.key') = 'screen_name' AND json_type(p, '$.value.string_value') = 'VARCHAR'
+  GROUP BY 1, 2
+),
+bought AS (SELECT *, event_ts + INTERVAL 60 SECONDS AS until FROM purchases)
+SELECT vendor_product_id, screen, count(*) AS purchases, CAST(sum(proceeds_usd) AS DECIMAL(38, 9)) AS proceeds
+FROM bought b ASOF LEFT JOIN views v ON b.user_id = v.user_id AND b.until > v.event_ts
+GROUP BY 1, 2
+"""

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventloom import schemas
+from eventloom.functions import records as R
 from eventloom.operators import normalize as N
 from eventloom.operators import profiles as P
 from eventloom.operators import reports as RP
-from eventloom.session import prepare_session
+from eventloom.operators import screens as SC
+from eventloom.session import checkpoint_dir, prepare_session
 from eventloom.sources.tables import read_table
 
 
@@ -107,6 +110,16 @@ def cohort_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.cohort_lifetime_value(profiles(spark, base_dir), purchases, last_day)
 
 
+def screen_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Purchases and proceeds per product and the app screen that the buyer saw last."""
+    checkpoint_dir(spark)
+    billing = billing_events(spark, base_dir)
+    purchases = RP.dedupe_events(billing.where(F.col("event_name").isin(*schemas.PURCHASE_EVENTS) & F.col("user_id").isNotNull()))
+    user = R.json_string_field(F.col("parsed"), "$.user_id").alias("user_id")
+    views = RP.screen_views(N.valid_analytics(_records(spark, base_dir)), user, F.timestamp_micros("micros").alias("event_ts"))
+    return SC.screen_before_purchase(purchases, views.where("user_id is not null"))
+
+
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.late_arrival_report(all_events(spark, base_dir))
 

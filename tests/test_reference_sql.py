@@ -49,6 +49,7 @@ CASES = {
     "profile_state_daily": (history.profile_state_daily, sql.PROFILE_STATE_DAILY),
     "partition_event_table": (profiles.partition_event_table, sql.PARTITION_EVENT_TABLE),
     "cohort_lifetime_value": (reports.cohort_lifetime_value, sql.COHORT_LIFETIME_VALUE),
+    "screen_before_purchase": (reports.screen_before_purchase, sql.SCREEN_BEFORE_PURCHASE),
     "stream_sessions": (streams.stream_sessions, sql.STREAM_SESSIONS),
     "stream_event_counts_hourly": (streams.stream_event_counts_hourly, sql.STREAM_EVENT_COUNTS_HOURLY),
     "stream_dedupe_messages": (streams.stream_dedupe_messages, sql.STREAM_DEDUPE_MESSAGES),
