@@ -131,18 +131,15 @@ def enrich(events: DataFrame, profiles: DataFrame) -> DataFrame:
                     "event_datetime", *ENRICH_COLUMNS))
 
 
-def refresh_enrichment(enriched: DataFrame, profiles: DataFrame, since: Column) -> DataFrame:
-    """Re-stamp only events whose user's profile changed after ``since``.
-
-    Only the changed profiles are joined; every other event keeps its stamp.
-    ``refreshed`` marks the events that were re-stamped.
-    """
-    changed = (profiles.where(F.col("updated_at") > since)
-               .select("user_id", *[F.col(c).alias(f"_new_{c}") for c in ENRICH_COLUMNS],
-                       F.lit(True).alias("refreshed")))
-    joined = enriched.join(changed, "user_id", "left")
-    hit = F.col("refreshed").isNotNull()
-    return joined.select(
-        "source", "source_file", "member", "record_index", "user_id", "event_name", "event_datetime",
-        *[F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in ENRICH_COLUMNS],
-        F.coalesce(F.col("refreshed"), F.lit(False)).alias("refreshed"))
+def with_stale_stamps(enriched: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The events whose stamp differs from their user's row in ``profiles``."""
+    new = profiles.select("user_id", F.struct(*ENRICH_COLUMNS).alias("new"))
+    return enriched.join(new, "user_id").where(~F.struct(*ENRICH_COLUMNS).eqNullSafe(F.col("new"))).drop("new")
+
+
+def restamp(enriched: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Stamp the events of users in ``profiles`` anew; every other event keeps its stamp."""
+    new = profiles.select("user_id", F.struct(*ENRICH_COLUMNS).alias("new"))
+    kept = [c for c in enriched.columns if c not in ENRICH_COLUMNS]
+    return enriched.join(new, "user_id", "left").select(
+        *kept, *[F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ENRICH_COLUMNS])

@@ -3,7 +3,8 @@ and byte-budget samples of the export members.
 
 A batch is parsed once into a staging folder (the Python unpacking never runs
 twice), then written to its three outputs, each into a folder named by the batch
-id that a rerun replaces, so repeating a batch writes nothing twice.
+id that a rerun replaces. What a run has handled is recorded beside its outputs, so
+later runs over overlapping inputs add only what is new.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from eventloom import schemas
 from eventloom.operators import ingest as I
@@ -19,6 +21,7 @@ from eventloom.operators import normalize as N
 from eventloom.operators import notices as NT
 from eventloom.operators import trim as TR
 from eventloom.session import new_work_dir, prepare_session
+from eventloom.sinks import progress as PR
 from eventloom.sinks import tables as T
 from eventloom.sources import landing as L
 from eventloom.sources.tables import read_table
@@ -108,33 +111,60 @@ def ingest_objects(objects: DataFrame, out_root: str, batch_id, now: dt.datetime
     return write_outputs(I.ingest_parsed(billing, zips), out_root, batch_id, now)
 
 
+def _stored_events(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.UNIFIED_EVENTS).parquet(f"{root}/unified_events").select(*I.EVENT_COLUMNS)
+
+
 def ingest_uploaded_files(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Ingest every notified upload; returns the events written."""
+    """Ingest every upload whose notice no earlier run below ``out_root`` has handled; returns all
+    stored events."""
     root = out_root or new_work_dir(spark, "ingest")
-    notices = _read(spark, base_dir, "object_notices")
-    events = ingest_notified(notices, _read(spark, base_dir, "landed_objects"), root, T.input_id(notices, "notice_id", "publish_time"))
-    return events.select(*I.EVENT_COLUMNS)
+    objects = _read(spark, base_dir, "landed_objects")
+    T.ensure_batches(spark, f"{root}/unified_events", schemas.UNIFIED_EVENTS)
+    PR.handle_new(_read(spark, base_dir, "object_notices"), ["notice_id"], f"{root}/handled_notices",
+                  lambda notices, batch: ingest_notified(notices, objects, root, batch))
+    return _stored_events(spark, root)
 
 
 def backfill_landed_objects(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Ingest every CSV and ZIP object already landed, without notices; returns the events written."""
+    """Ingest every landed CSV and ZIP object, without notices, that no earlier backfill below
+    ``out_root`` has read in its present state; returns all stored events."""
     root = out_root or new_work_dir(spark, "backfill")
     objects = _read(spark, base_dir, "landed_objects")
-    return ingest_objects(objects, root, T.input_id(objects, "path", "modification_time", "length")).select(*I.EVENT_COLUMNS)
+    state = ["path", "modification_time", "length"]
+    T.ensure_batches(spark, f"{root}/unified_events", schemas.UNIFIED_EVENTS)
+    PR.handle_new(objects.select(state), state, f"{root}/handled_objects",
+                  lambda listed, batch: ingest_objects(objects.join(listed, state, "left_semi"), root, batch))
+    return _stored_events(spark, root)
 
 
 # Error log and outbox over the stored exports --------------------------------------
 
+ERROR_LINE = "source_file string, member string, record_index bigint, row string, error string, logged_at string"
+
+
+def read_error_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """All lines of an error log; null where there is none."""
+    try:
+        return spark.read.text(f"{root}/batch=*").select(F.from_json("value", ERROR_LINE).alias("e")).select("e.*")
+    except AnalysisException:
+        return None
+
+
 def write_error_log(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Every rejected row of both stored exports as a timestamped JSON-lines error log."""
+    """Log every rejected row of both stored exports that is not in the log yet, as timestamped
+    JSON lines; returns the whole log."""
     root = out_root or new_work_dir(spark, "error_log")
-    now = dt.datetime.now(dt.timezone.utc)
     errors = N.error_rows(_read(spark, base_dir, "subscription_rows"), _read(spark, base_dir, "analytics_records"))
-    lines = I.error_log_lines(errors, F.lit(now).cast("timestamp"))
-    path = T.write_text_batch(lines.select(F.to_json(F.struct(*lines.columns), {"ignoreNullFields": "false"})),
-                              root, T.input_id(errors, "source_file", "member", "record_index"))
-    schema = "source_file string, member string, record_index bigint, row string, error string, logged_at string"
-    return spark.read.text(path).select(F.from_json("value", schema).alias("e")).select("e.*")
+    place = F.to_json(F.struct("source_file", "member", "record_index", "error")).alias("place")
+    logged = read_error_log(spark, root)
+    if logged is not None:
+        errors = errors.withColumn("place", place).join(logged.select(place), "place", "left_anti").drop("place")
+    if logged is None or not errors.isEmpty():
+        lines = I.error_log_lines(errors, F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp"))
+        T.write_text_batch(lines.select(F.to_json(F.struct(*lines.columns), {"ignoreNullFields": "false"})),
+                           root, T.input_id(errors, "source_file", "member", "record_index"))
+    return read_error_log(spark, root)
 
 
 def publish_trigger_outbox(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

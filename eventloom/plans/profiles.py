@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from eventloom.operators import normalize as N
 from eventloom.operators import profiles as P
 from eventloom.operators import snapshot as S
 from eventloom.session import new_work_dir, prepare_session
+from eventloom.sinks import buckets as B
 from eventloom.sinks import tables as T
 from eventloom.sources.tables import read_table
 
@@ -99,17 +102,36 @@ def enrich_events(spark: SparkSession, base_dir: str, output_root: str | None =
     return spark.read.parquet(f"{root}/version={version}")
 
 
-def refresh_enriched_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Enrich with the stored profiles, upsert the profiles with later events, then re-stamp
-    only the events of users whose profile changed after the stored snapshot's last update."""
-    enriched_root = new_work_dir(spark, "enriched_events")
-    first = T.write_new_version(T.clustered_by_user(enriched_events(spark, base_dir)), enriched_root)
-    enriched = spark.read.parquet(f"{enriched_root}/version={first}")
-    profiles = merge_profile_snapshot(spark, base_dir)
-    since = _snapshot(spark, base_dir).agg(F.max("updated_at")).first()[0]
-    refreshed = S.refresh_enrichment(enriched, profiles, F.lit(since))
-    second = T.write_new_version(T.clustered_by_user(refreshed), enriched_root)
-    return spark.read.parquet(f"{enriched_root}/version={second}")
+def refresh_table(spark: SparkSession, root: str, profiles: DataFrame, since: dt.datetime) -> list[int]:
+    """Re-stamp the stored enriched events of users whose profile changed after ``since``.
+
+    Only buckets that hold an event with an outdated stamp are rewritten; returns their numbers.
+    """
+    changed = profiles.where(F.col("updated_at") > F.lit(since))
+    bucket = B.user_bucket(B.bucket_count(spark, root) or B.BUCKETS).alias("bucket")
+
+    def buckets(rows: DataFrame) -> list[int]:
+        return sorted(r.bucket for r in rows.select(bucket).distinct().collect())
+
+    outdated = buckets(S.with_stale_stamps(B.read_buckets(spark, root, schemas.ENRICHED_EVENTS, buckets(changed)), changed))
+    if outdated:
+        B.write_buckets(S.restamp(B.read_buckets(spark, root, schemas.ENRICHED_EVENTS, outdated), changed), root, outdated)
+    return outdated
+
+
+def refresh_enriched_events(spark: SparkSession, base_dir: str, table_root: str | None = None, since: dt.datetime | None = None) -> DataFrame:
+    """Bring the stored enriched events up to date with the profiles that later events changed.
+
+    The table is created from the stored profiles where there is none yet. Then the profiles are
+    upserted, and only events of users whose profile changed after ``since`` (by default, after the
+    stored profiles' last update) are stamped again. Returns the table.
+    """
+    root = table_root or new_work_dir(spark, "enriched_events")
+    if B.bucket_count(spark, root) is None:
+        B.write_buckets(enriched_events(spark, base_dir), root)
+    since = since or _snapshot(spark, base_dir).agg(F.max("updated_at")).first()[0] or dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    refresh_table(spark, root, merge_profile_snapshot(spark, base_dir), since)
+    return B.read_buckets(spark, root, schemas.ENRICHED_EVENTS)
 
 
 def partition_event_table(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

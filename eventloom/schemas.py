@@ -107,6 +107,11 @@ UNIFIED_EVENTS = T.StructType([
     T.StructField("event_ts", T.TimestampType(), True, {"comment": "event time as a timestamp"}),
 ])
 
+ENRICHED_EVENTS = T.StructType(
+    [f for f in UNIFIED_EVENTS.fields if f.name in ("source", "source_file", "member", "record_index", "user_id", "event_name", "event_datetime")]
+    + [T.StructField(c, T.StringType(), True, {"comment": "from the user's stored profile"})
+       for c in ("city", "region", "country", "os", "app_version", "state")])
+
 ERROR_ROWS = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("source_file", T.StringType()),

@@ -26,6 +26,11 @@ class BrokenJson(Exception):
         self.complete = complete
 
 
+def _no_constant(word: str) -> None:
+    """NaN and Infinity are not JSON."""
+    raise json.JSONDecodeError("Not a value", word, 0)
+
+
 def json_array_elements(read, chunk_size: int = CHUNK) -> Iterator[str]:
     """Yield the text of each element of a top-level JSON array read from ``read(n)``.
 
@@ -34,7 +39,7 @@ def json_array_elements(read, chunk_size: int = CHUNK) -> Iterator[str]:
     ``BrokenJson`` when the text breaks off or has a syntax error; elements
     completed before that point have already been yielded.
     """
-    decoder = json.JSONDecoder()
+    decoder = json.JSONDecoder(parse_constant=_no_constant)
     utf8 = codecs.getincrementaldecoder("utf-8")("replace")
     state = {"buf": "", "pos": 0, "eof": False}
 
@@ -68,7 +73,7 @@ def json_array_elements(read, chunk_size: int = CHUNK) -> Iterator[str]:
         while more():
             pass
         try:
-            json.loads(state["buf"][state["pos"]:])
+            json.loads(state["buf"][state["pos"]:], parse_constant=_no_constant)
         except ValueError:
             raise BrokenJson(0) from None
         return
