@@ -41,8 +41,8 @@ def stems(buckets: int) -> Features:
     return of
 
 
-def feature_rows(docs: DataFrame, of: Features, mean: bool = True) -> DataFrame:
-    """``label, ids, shares``: each text's features and their shares (or else counts), for fitting."""
+def feature_rows(docs: DataFrame, of: Features) -> DataFrame:
+    """``label, ids, shares``: each text's features and their shares, for fitting."""
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, shares = [], []
@@ -52,7 +52,7 @@ def feature_rows(docs: DataFrame, of: Features, mean: bool = True) -> DataFrame:
                     for f in of(word, repeats):
                         total[f] = total.get(f, 0) + n
                 ids.append(np.fromiter(total, np.int32, len(total)))
-                shares.append(np.fromiter(total.values(), np.float32, len(total)) / (max(1, sum(total.values())) if mean else 1))
+                shares.append(np.fromiter(total.values(), np.float32, len(total)) / max(1, sum(total.values())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(shares, pa.list_(pa.float32()))], ["label", "ids", "shares"])
 
     return docs.select(F.col("label").cast("int"), "text").mapInArrow(per_batch, "label int, ids array<int>, shares array<float>")
@@ -83,8 +83,8 @@ class _Sparse(dict):
         return 0.0
 
 
-def scored(docs: DataFrame, of: Features, weights: list[float] | dict[int, float], bias: float, mean: bool = True) -> DataFrame:
-    """``doc_id, score`` for every row: the logistic of ``bias`` plus the mean (or else the sum) of
+def scored(docs: DataFrame, of: Features, weights: list[float] | dict[int, float], bias: float) -> DataFrame:
+    """``doc_id, score`` for every row: the logistic of ``bias`` plus the mean of
     the weights of the whole text's features. A text without words scores by the bias alone."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -104,7 +104,7 @@ def scored(docs: DataFrame, of: Features, weights: list[float] | dict[int, float
                     part, size = known.get(pair) or learn(pair)
                     total += part
                     n += size
-                scores.append(total / (max(1, n) if mean else 1) + bias)
+                scores.append(total / max(1, n) + bias)
                 if len(known) > KNOWN_WORDS:
                     known.clear()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(scores, -30, 30))), pa.float64())], ["doc_id", "score"])

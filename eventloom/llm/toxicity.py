@@ -19,7 +19,7 @@ HASHES = 1 << 31   # far more than there are words, so that no word shares a wei
 STEPS = 400
 RATE = 0.05
 PURE = 0.3         # estimated share of toxic texts among those with a word, at least
-MOST = 5           # occurrences of a word in one text that fitting counts
+PER = 1000         # features to which the counts of a text are scaled, so that its length tells nothing
 SIGNIFICANT = 4.0  # standard errors by which a word must be more frequent among toxic texts
 
 
@@ -46,7 +46,7 @@ def _telling(labels: np.ndarray, of: np.ndarray, column: np.ndarray, prior: floa
     return np.flatnonzero((a > b) & (ratio > SIGNIFICANT ** 2) & (prior * a > PURE * b))
 
 
-def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndarray, prior: float) -> tuple[dict[int, float], float]:
+def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, shares: np.ndarray, prior: float) -> tuple[dict[int, float], float]:
     """Weights of the telling words and bias, from rows labelled 1 (toxic) or 0 (unlabelled)."""
     bias = float(np.log(prior / (1 - prior)))
     if not len(ids):
@@ -62,7 +62,7 @@ def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndar
     column[telling] = np.arange(len(telling))
     used = column[word] >= 0
     texts = np.zeros((len(labels), len(telling) + 1))  # the last column is the bias
-    texts[of[used], column[word[used]]] = np.minimum(counts[used], MOST)
+    texts[of[used], column[word[used]]] = PER * shares[used]
     texts[:, -1] = 1
     toxic, rest = texts[labels == 1], texts[labels == 0]
     model = np.append(np.zeros(len(telling)), bias)
@@ -75,7 +75,7 @@ def fit(labels: np.ndarray, starts: np.ndarray, ids: np.ndarray, counts: np.ndar
         slope = clean_slope - 2 * up if clean_risk >= 0 else up - clean_slope
         speed, square = 0.9 * speed + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         model -= RATE * speed / (1 - 0.9 ** step) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return dict(zip(words[telling].tolist(), model[:-1].tolist())), float(model[-1])
+    return dict(zip(words[telling].tolist(), (PER * model[:-1]).tolist())), float(model[-1])
 
 
 def toxicity_scores(docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, prior: float, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -83,12 +83,12 @@ def toxicity_scores(docs: DataFrame, toxic: DataFrame, unlabelled: DataFrame, pr
 
     ``toxic`` and ``unlabelled`` have ``doc_id, text``; at most ``fit_rows`` of each, chosen by
     hash of ``doc_id``, fit the model by their whole texts. ``prior`` is the share of toxic
-    documents. Null and empty texts get the score of the model's bias; without toxic rows every score is the prior.
+    documents. Words count by their share of a text, so that length alone changes no score. Null and empty texts get the score of the model's bias; without toxic rows every score is the prior.
     """
     def sample(rows: DataFrame, label: int) -> DataFrame:
         texts = sampled(rows, fit_rows).select("text", F.lit(label).alias("label"))
-        return feature_rows(texts, features, mean=False).limit(fit_rows)  # ids may repeat
+        return feature_rows(texts, features).limit(fit_rows)  # ids may repeat
 
     features = stems(HASHES)
     weights, bias = fit(*collected(sample(toxic, 1).union(sample(unlabelled, 0))), min(max(prior, 1e-3), 0.999))
-    return scored(docs, features, weights, bias, mean=False)
+    return scored(docs, features, weights, bias)

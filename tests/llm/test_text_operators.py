@@ -283,6 +283,18 @@ def test_classifiers_on_held_out_texts(spark):
     assert len(scores) == 301 and accuracy(scores, rest) > 0.95
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    """Clean texts hold each suspicious word now and then; many of them in one text stay clean."""
+    rng = random.Random(9)
+    clean = [" ".join(rng.choice([words(rng, 30), words(rng, 30) + " vile"] if i % 40 == 0 else [words(rng, 30)]) for _ in range(2)) for i in range(400)]
+    toxic = [words(rng, 40) + " vile vile " + words(rng, 10) for _ in range(100)]
+    long = [" ".join(rng.choices(clean, k=200)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(toxic + clean + long)), "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, docs.where("doc_id < 80"), docs.where("doc_id < 500"), 0.2).collect()}
+    called = [score[i] >= queries.LIKELY for i in range(560)]
+    assert np.mean(called[80:100]) > 0.9 and np.mean(called[500:]) <= np.mean(called[100:500])
+
+
 def test_rare_toxic_words_are_learned_but_not_those_of_copies():
     """Word 1 is in 2 % of the toxic texts; word 2 is in as many, all copies of one text."""
     rng = np.random.default_rng(5)
@@ -291,7 +303,7 @@ def test_rare_toxic_words_are_learned_but_not_those_of_copies():
     texts[40:80] = [np.append(texts[40], 2)] * 40
     labels, starts = np.repeat([1, 0], 2000), np.concatenate(([0], np.cumsum([len(t) for t in texts])))
     ids = np.concatenate(texts).astype(np.int32)
-    weights, _ = toxicity.fit(labels, starts, ids, np.ones(len(ids)), 0.1)
+    weights, _ = toxicity.fit(labels, starts, ids, np.full(len(ids), 0.05), 0.1)
     assert weights[1] > 1 and 2 not in weights
 
 
