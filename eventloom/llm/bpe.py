@@ -92,7 +92,7 @@ class Codec:
         return out
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode chunks of text (without white space) that are not known yet."""
+        """Encode chunks of text (without spaces) that are not known yet."""
         cut = {chunk: [piece for piece, _ in self.split(chunk)] for chunk in chunks}
         words = list({piece for pieces in cut.values() for piece in pieces})
         ids = {word: np.array(own, np.int32).tobytes() for word, own in zip(words, self.merge(words))}
@@ -109,7 +109,7 @@ class Codec:
                 if piece in self.special:
                     ids.append(np.array([self.special[piece]], np.int32).tobytes())
                 else:
-                    chunks = self.normalize(piece).split()
+                    chunks = self.normalize(piece).split(" ")
                     if new := set(chunks).difference(self.known):
                         self.learn(new)
                     ids += map(self.known.__getitem__, chunks)

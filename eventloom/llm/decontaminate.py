@@ -26,7 +26,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def edit_budget(size: int, similarity: float) -> int:
     """Edits allowed for an item of ``size`` bytes, as far as the q-gram bound can find them."""
-    return max(0, min(int(size * (1 - similarity)), (size - Q) // Q))
+    return max(0, min(int(size * (1 - similarity) + 1e-9), (size - Q) // Q))
 
 
 def _grams(data: np.ndarray) -> np.ndarray:
@@ -121,16 +121,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
     Reads ``doc_id, text`` and ``item_id, text``; returns one row per document and item,
     ``doc_id, item_id, edits, start, end``: the best match, and the bytes it covers in the
-    lower-cased document with single spaces. Items shorter than two q-grams, empty and null
-    texts match nothing. The benchmark is searched in blocks of bounded size, each sent to all
+    lower-cased document with single spaces. Items shorter than a q-gram match only documents that
+    hold nothing else; empty and null texts match nothing, and rows with one ``doc_id``, which may
+    be null, have their best match in common. The benchmark is searched in blocks of bounded size, each sent to all
     tasks; every document is read whole.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _plain(F.col("text")).alias("text"))
-    items = items.where(F.octet_length("text") >= 2 * Q).distinct()
+    items = items.where("text <> ''").distinct()
+    short, items = items.where(F.octet_length("text") < Q), items.where(F.octet_length("text") >= Q)
     size = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _plain(F.col("text")).alias("text"))
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, edits int, start long, end long")
+    found = texts.join(short, "text").select("doc_id", "item_id", F.lit(0).alias("edits"), F.lit(0).cast("long").alias("start"),
+                                             F.octet_length("text").cast("long").alias("end"))
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         if own:

@@ -13,7 +13,7 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     ``mark`` is the smallest line hash in the run (its fingerprint), ``content`` the hash of the
     whole run. Runs cut short by the beginning or end of the text are left out.
     """
-    line = F.trim("line_text")
+    line = F.btrim("line_text", F.lit(" \t\r\f\v"))
     lines = (docs.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
              .where(F.col("line_text").rlike(r"\S"))
              .select("doc_id", "text_id", "line", F.xxhash64(line).alias("hash"),
@@ -45,10 +45,11 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     line is ignored.
 
     Returns the columns of ``docs`` (``doc_id``, ``text`` and any others) and ``repeated``: the
-    numbers of the lines to delete, from 0. Null and empty texts have none. Rows that are equal
+    numbers of the lines to delete, from 0; a column of that name is replaced. A null ``doc_id``
+    counts as smaller than all others. Null and empty texts have none. Rows that are equal
     in ``doc_id`` and ``text`` are one document; they get the same result.
     """
-    rows = docs.select(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text", F.struct("*").alias("row"))
+    rows = docs.select(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text", F.struct(*[c for c in docs.columns if c != "repeated"]).alias("row"))
     windows = _windows(rows, min_words).checkpoint()
     place = F.struct("doc_id", "text_id", "first")
     origins = (windows.groupBy("mark", "content").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))

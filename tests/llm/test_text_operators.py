@@ -283,6 +283,33 @@ def test_classifiers_on_held_out_texts(spark):
     assert len(scores) == 301 and accuracy(scores, rest) > 0.95
 
 
+@pytest.mark.parametrize("size, edits", [(8, 0), (15, 0), (16, 1), (80, 8), (100, 10), (101, 10)])
+def test_edit_budget(size, edits):
+    assert decontaminate.edit_budget(size, 0.9) == edits
+
+
+def test_short_benchmark_items(spark):
+    docs = spark.createDataFrame([(1, "so Forty-Two!! it is"), (2, " 42\n"), (3, "42 and more"), (None, "forty-two"), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "forty-two"), (8, "42"), (9, ""), (10, None)], "item_id long, text string")
+    got = {tuple(r) for r in decontaminate.benchmark_matches(docs, items).collect()}
+    assert got == {(1, 7, 0, 3, 12), (None, 7, 0, 0, 9), (2, 8, 0, 0, 2)}
+
+
+def test_white_space_around_repeated_lines(spark):
+    passage = [f"line {i} has seven words in it" for i in range(10)]
+    odd = "\n".join(f"\t{x} \r" for x in passage)
+    docs = spark.createDataFrame([(1, "\n".join(passage), "a"), (2, "new\n" + odd, "b")], "doc_id long, text string, repeated string")
+    got = {r.doc_id: sorted(r.repeated) for r in lines.repeated_lines(docs).collect()}
+    assert got == {1: [], 2: list(range(1, 11))}
+
+
+def test_control_characters_are_no_spaces():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.WORD_TOKENIZER)
+    own, library = bpe.Codec(path), Tokenizer.from_file(path)
+    texts = ["a\x1cb", "a \x1d b", "\x1e", "x\x1f\x1f y\x85z\u2003w", "  a  \n", "\t"]
+    assert [x.tolist() for x in own.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_length_alone_makes_no_text_toxic(spark):
     """Clean texts hold each suspicious word now and then; many of them in one text stay clean."""
     rng = random.Random(9)
