@@ -8,9 +8,9 @@ Sinks follow two patterns:
 * append-only outputs (events, messages, error rows) are written per micro-batch
   into a folder named by the batch id, replacing only that folder, so a replayed
   batch writes nothing twice; Spark's file sink does the same for plain appends;
-* keyed results (counts, sketches, profile state) come from stateful aggregations
-  in update mode; each micro-batch writes its changed keys under its batch id and
-  readers take the latest row per key.
+* keyed results (counts, sketches) come from stateful aggregations in update mode;
+  each micro-batch writes its changed keys under its batch id and readers take the
+  latest row per key. Profiles are read from the state store itself.
 
 No job sets a watermark: late data must still count, so state is kept per key for
 as long as the query runs (use the RocksDB state store provider at scale).
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from eventloom import schemas
@@ -59,6 +60,22 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame
     return latest.select(*keys, *[F.col(f"r.{v}").alias(v) for v in values])
 
 
+def aggregation_state(spark: SparkSession, checkpoint: str, aggregates: list[str]) -> DataFrame:
+    """What a stream's only aggregation has come to, read from its state store: keys, then aggregates.
+
+    The store holds one row per key however many messages there were, and Spark drops its old
+    versions, so that no history of updates is written or read.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    # Aggregates are stored under their function's name, which repeats; so they are named by position.
+    fields = state.schema["value"].dataType.fields
+    named = StructType([StructField(name, field.dataType) for name, field in zip(aggregates, fields, strict=True)])
+    return state.select("key.*", F.col("value").cast(named).alias("value")).select("*", "value.*").drop("value")
+
+
+PROFILE_STATE = ["creation", "state_w", "revenue_w", "reason_w"]
+
+
 def _valid_stream_events(records: DataFrame) -> DataFrame:
     valid = N.check_analytics_records(records).where(F.col("error").isNull())
     return valid.select(R.json_string_field(F.col("parsed"), "$.user_id").alias("user_id"),
@@ -91,11 +108,11 @@ def stream_profile_updates(spark: SparkSession, base_dir: str, out_root: str | N
     bad = MS.decode(messages).where(F.col("error").isNotNull()).select("message_id", "publish_time", "error")
     run_until_caught_up(bad.writeStream.format("parquet").option("path", f"{root}/quarantine"),
                         f"{root}/_checkpoint_quarantine")
-    decoded = MS.decode(messages.dropDuplicates(["message_id"]), with_static=True)
+    # A message that is delivered again leaves minima and maxima as they are, so no ids are kept.
+    decoded = MS.decode(messages, with_static=True)
     state = MS.profile_message_rows(decoded).groupBy("user_id").agg(*MS.message_state_aggregates())
-    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{root}/state")),
-                        f"{root}/_checkpoint_state")
-    return MS.profiles_from_message_state(latest_per_key(spark, f"{root}/state", ["user_id"]))
+    run_until_caught_up(state.writeStream.outputMode("update").format("noop"), f"{root}/_checkpoint_state")
+    return MS.profiles_from_message_state(aggregation_state(spark, f"{root}/_checkpoint_state", PROFILE_STATE))
 
 
 def uploads_to_profiles(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
@@ -117,9 +134,8 @@ def uploads_to_profiles(spark: SparkSession, base_dir: str, out_root: str | None
     run_until_caught_up(notices.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
     outbox = spark.readStream.schema(schemas.OUTBOX).parquet(f"{root}/outbox/batch=*")
     state = MS.published_profile_state(outbox)
-    run_until_caught_up(state.writeStream.outputMode("update").foreachBatch(upsert_batches(f"{root}/profile_state")),
-                        f"{root}/_checkpoint_profiles")
-    return MS.profiles_from_message_state(latest_per_key(spark, f"{root}/profile_state", ["user_id"]))
+    run_until_caught_up(state.writeStream.outputMode("update").format("noop"), f"{root}/_checkpoint_profiles")
+    return MS.profiles_from_message_state(aggregation_state(spark, f"{root}/_checkpoint_profiles", PROFILE_STATE))
 
 
 def stream_event_counts_hourly(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:

@@ -102,3 +102,16 @@ def test_stream_hourly_counts_late_data_across_batches(spark):
     write_file(recs([(hour + 5, "a")]), os.path.join(base, "analytics_records_2.parquet"))
     result = {(r.window_start, r.event_name): r.events for r in streams.stream_event_counts_hourly(spark, base, out).collect()}
     assert sorted(result.values()) == [1, 3]
+
+
+def test_stream_profiles_equal_a_rebuild_after_a_restart(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    backlog = spark.read.parquet(f"{small_dir}/trigger_messages.parquet")
+    path = os.path.join(base, "trigger_messages.parquet")
+    backlog.where("message_id % 2 = 0").coalesce(1).write.parquet(path)
+    streams.stream_profile_updates(spark, base, out).collect()
+    # The whole backlog follows after a restart, so half of it is delivered again.
+    backlog.coalesce(1).write.mode("append").parquet(path)
+    got = sorted(map(tuple, streams.stream_profile_updates(spark, base, out).collect()), key=repr)
+    assert got and got == sorted(map(tuple, MS.profiles_from_messages(backlog).collect()), key=repr)
