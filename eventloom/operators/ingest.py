@@ -72,8 +72,11 @@ def fetch_notified(accepted: DataFrame, objects: DataFrame) -> tuple[DataFrame,
     """Objects named by accepted notices (one row per notice) and error rows for absent ones.
 
     The notice side is one row per upload, so adaptive execution can broadcast it
-    and the object contents are read where they lie.
+    and the object contents are read where they lie. Uploads of one time have similar
+    paths: the first and last of them bound what is read of the stored objects at all.
     """
+    first, last = accepted.agg(F.min("object_id"), F.max("object_id")).first()
+    objects = objects.where(F.col("path").between(F.lit(first).cast("string"), F.lit(last).cast("string")))
     joined = accepted.join(objects.select("path", "content"), accepted.object_id == objects.path, "left")
     fetched = (joined.where(F.col("path").isNotNull())
                .select("path", "content", (F.col("content_type") == "text/csv").alias("is_csv")))

@@ -158,15 +158,16 @@ BILLING_COPY_KEY = ["user_id", "event_name", "event_datetime", "proceeds_usd",
 def dedupe_events(events: DataFrame) -> DataFrame:
     """Keep one event per set of copies: the one with the smallest lineage.
 
-    Billing copies agree on every billing field; analytics copies have equal
-    flattened parameters (the flattened text is canonical: sorted keys, normalized
-    numbers). Grouping combines copies map-side before the shuffle.
+    Billing copies agree on every billing field; analytics copies have parameters that are equal
+    as JSON, however numbers and characters are spelled. Events are grouped by a hash of that
+    content, so only the hash and one event of each group leave a task.
     """
     lineage = ["source_file", "member", "record_index"]
     rest = [c for c in schemas.UNIFIED_EVENT_COLUMNS if c not in lineage]
-    key = F.when(F.col("source") == "analytics", F.col("event_parameters")).otherwise(
+    parameters = F.coalesce(F.to_json(F.try_parse_json("event_parameters")), F.col("event_parameters"))
+    key = F.when(F.col("source") == "analytics", parameters).otherwise(
         F.to_json(F.struct(*[F.col(c) for c in BILLING_COPY_KEY]), {"ignoreNullFields": "false"}))
-    keyed = events.withColumn("_key", key)
+    keyed = events.withColumn("_key", F.sha2(F.coalesce(key, F.lit("")), 256))
     first = keyed.groupBy("source", "_key").agg(
         F.min(F.struct(*[F.col(c) for c in lineage + rest if c != "source"])).alias("e"))
     return first.select("source", *[F.col(f"e.{c}").alias(c) for c in schemas.UNIFIED_EVENT_COLUMNS if c != "source"]) \

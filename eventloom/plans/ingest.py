@@ -111,31 +111,33 @@ def ingest_objects(objects: DataFrame, out_root: str, batch_id, now: dt.datetime
     return write_outputs(I.ingest_parsed(billing, zips), out_root, batch_id, now)
 
 
-def _stored_events(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.UNIFIED_EVENTS).parquet(f"{root}/unified_events").select(*I.EVENT_COLUMNS)
+def _written_events(spark: SparkSession, root: str, batches: list[str]) -> DataFrame:
+    folders = [f"{root}/unified_events/batch={batch}" for batch in batches]
+    events = spark.read.schema(schemas.UNIFIED_EVENTS).parquet(*folders) if folders else spark.createDataFrame([], schemas.UNIFIED_EVENTS)
+    return events.select(*I.EVENT_COLUMNS)
 
 
 def ingest_uploaded_files(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Ingest every upload whose notice no earlier run below ``out_root`` has handled; returns all
-    stored events."""
+    """Ingest every upload whose notice no earlier run below ``out_root`` has handled; returns the
+    events that this run stored."""
     root = out_root or new_work_dir(spark, "ingest")
     objects = _read(spark, base_dir, "landed_objects")
     T.ensure_batches(spark, f"{root}/unified_events", schemas.UNIFIED_EVENTS)
-    PR.handle_new(_read(spark, base_dir, "object_notices"), ["notice_id"], f"{root}/handled_notices",
-                  lambda notices, batch: ingest_notified(notices, objects, root, batch))
-    return _stored_events(spark, root)
+    batches = PR.handle_new(_read(spark, base_dir, "object_notices"), ["notice_id"], f"{root}/handled_notices",
+                            lambda notices, batch: ingest_notified(notices, objects, root, batch))
+    return _written_events(spark, root, batches)
 
 
 def backfill_landed_objects(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Ingest every landed CSV and ZIP object, without notices, that no earlier backfill below
-    ``out_root`` has read in its present state; returns all stored events."""
+    ``out_root`` has read in its present state; returns the events that this run stored."""
     root = out_root or new_work_dir(spark, "backfill")
     objects = _read(spark, base_dir, "landed_objects")
     state = ["path", "modification_time", "length"]
     T.ensure_batches(spark, f"{root}/unified_events", schemas.UNIFIED_EVENTS)
-    PR.handle_new(objects.select(state), state, f"{root}/handled_objects",
-                  lambda listed, batch: ingest_objects(objects.join(listed, state, "left_semi"), root, batch))
-    return _stored_events(spark, root)
+    batches = PR.handle_new(objects.select(state), state, f"{root}/handled_objects",
+                            lambda listed, batch: ingest_objects(objects.join(listed, state, "left_semi"), root, batch))
+    return _written_events(spark, root, batches)
 
 
 # Error log and outbox over the stored exports --------------------------------------

@@ -24,11 +24,12 @@ def recorded(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def handle_new(rows: DataFrame, keys: list[str], root: str, handle: Callable[[DataFrame, str], object]) -> None:
+def handle_new(rows: DataFrame, keys: list[str], root: str, handle: Callable[[DataFrame, str], object]) -> list[str]:
     """Call ``handle(batch, batch_id)`` for the rows whose ``keys`` no earlier run has recorded.
 
     Keys are not null, and rows with equal keys count once. What ``handle`` writes must go to
-    folders named by the batch id, so that a repeated batch replaces its own output.
+    folders named by the batch id, so that a repeated batch replaces its own output. Returns the
+    ids of the batches that this run handled.
     """
     spark = rows.sparkSession
     known = recorded(spark, f"{root}/inputs")
@@ -39,11 +40,13 @@ def handle_new(rows: DataFrame, keys: list[str], root: str, handle: Callable[[Da
         T.write_batch(new, f"{root}/inputs", T.input_id(new, *keys))
         known = recorded(spark, f"{root}/inputs")
     if known is None:
-        return
+        return []
     open_batches = known.select("batch").distinct()
     done = recorded(spark, f"{root}/done")
     if done is not None:
         open_batches = open_batches.join(done.select("batch"), "batch", "left_anti")
-    for (batch,) in open_batches.orderBy("batch").collect():  # one, or two after a run that was cut off
+    batches = [r.batch for r in open_batches.orderBy("batch").collect()]  # one, or two after a run that was cut off
+    for batch in batches:
         handle(known.where(F.col("batch") == batch).drop("batch"), batch)
         T.write_batch(spark.range(1), f"{root}/done", batch)
+    return batches

@@ -50,11 +50,13 @@ def with_extension(objects: DataFrame, ext: str) -> DataFrame:
     return objects.where(F.lower(F.col("path")).endswith(ext))
 
 
+def _tasks(objects: DataFrame) -> int:
+    return max(objects.sparkSession.sparkContext.defaultParallelism, objects.rdd.getNumPartitions())
+
+
 def _spread(objects: DataFrame) -> DataFrame:
     """Spread objects over tasks before unpacking: one stored partition may hold many files."""
-    spark = objects.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, objects.rdd.getNumPartitions())
-    return objects.repartition(n, "path")
+    return objects.repartition(_tasks(objects), "path")
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -104,11 +106,24 @@ _ZIP_ARROW = pa.schema([("source_file", pa.string()), ("member", pa.string()), (
                         ("record", pa.string()), ("error", pa.string())])
 
 
-def _zip_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_PARTS_ARROW = pa.schema([("source_file", pa.string()), ("member", pa.string()), ("place", pa.int64()), ("data", pa.binary()),
+                          ("method", pa.int64()), ("crc", pa.int64()), ("size", pa.int64()), ("error", pa.string())])
+_PARTS = "source_file string, member string, place long, data binary, method long, crc long, size long, error string"
+
+
+def _parts_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, content in _objects(batches):
+        for part in unpack.zip_parts(content or b""):
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((path, *part), _PARTS_ARROW)], schema=_PARTS_ARROW)
+
+
+def _records_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
-        for path, content in _objects(batches):
-            for member, index, record, error in unpack.zip_records(content or b""):
-                yield path, member, index, record, error
+        for batch in batches:
+            for i in range(len(batch)):
+                path, *part = (column[i].as_py() for column in batch.columns)
+                for record in unpack.part_records(unpack.ZipPart(*part)):
+                    yield path, *record
     yield from _batches(rows(), _ZIP_ARROW)
 
 
@@ -122,8 +137,13 @@ def unpack_zip_records(objects: DataFrame) -> DataFrame:
 
 
 def parse_zip_objects(objects: DataFrame) -> DataFrame:
-    """Records and error rows of the given (path, content) objects, each read as a ZIP archive."""
-    return _spread(objects.select("path", "content")).mapInArrow(_zip_task, ZIP_RECORDS)
+    """Records and error rows of the given (path, content) objects, each read as a ZIP archive.
+
+    Members are cut out of their archive first and then unpacked in tasks of their own, so that
+    one large archive keeps many tasks busy.
+    """
+    parts = _spread(objects.select("path", "content")).mapInArrow(_parts_task, _PARTS)
+    return parts.repartition(_tasks(objects), "source_file", "place").mapInArrow(_records_task, ZIP_RECORDS)
 
 
 def explode_json_arrays(objects: DataFrame) -> DataFrame:

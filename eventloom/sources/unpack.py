@@ -9,12 +9,15 @@ import codecs
 import csv
 import io
 import json
+import struct
 import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 CHUNK = 1 << 20
+_BAD_MEMBER = (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError)
 _JSON_WS = " \t\n\r"
 
 
@@ -120,29 +123,67 @@ def zip_members(content: bytes) -> list[zipfile.ZipInfo]:
     return [info for info in archive.infolist() if not info.filename.endswith("/")]
 
 
-def zip_records(content: bytes) -> Iterator[tuple[str | None, int | None, str | None, str | None]]:
-    """(member, record_index, record, error) for every element of every member.
+class ZipPart(NamedTuple):
+    """One member of an archive as it is stored, or the error that keeps it from being read."""
+
+    member: str | None
+    place: int
+    data: bytes | None = None
+    method: int = 0
+    crc: int = 0
+    size: int = 0
+    error: str | None = None
+
+
+def zip_parts(content: bytes) -> Iterator[ZipPart]:
+    """The members of an archive, cut out through its directory without unpacking them.
 
-    A corrupt archive gives one ('bad_archive') row; a member that breaks off gives
-    its complete elements and then one 'bad_json' row at the breaking position.
+    A corrupt archive gives one part with the error 'bad_archive'.
     """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         infos = [info for info in archive.infolist() if not info.filename.endswith("/")]
     except (zipfile.BadZipFile, OSError, ValueError):
-        yield None, None, None, "bad_archive"
+        yield ZipPart(None, 0, error="bad_archive")
         return
-    for info in infos:
-        index = 0
+    for place, info in enumerate(infos):
         try:
-            with archive.open(info) as member:
-                for text in json_array_elements(member.read):
-                    yield info.filename, index, text, None
-                    index += 1
-        except BrokenJson as broken:
-            yield info.filename, broken.complete, None, "bad_json"
-        except (zipfile.BadZipFile, zlib.error, OSError, ValueError, EOFError, RuntimeError):
-            yield info.filename, index, None, "bad_member"
+            archive.open(info).close()  # checks the member's own header, method and encryption
+        except _BAD_MEMBER:
+            yield ZipPart(info.filename, place, error="bad_member")
+            continue
+        name_size, extra_size = struct.unpack_from("<HH", content, info.header_offset + 26)
+        start = info.header_offset + 30 + name_size + extra_size
+        yield ZipPart(info.filename, place, content[start:start + info.compress_size], info.compress_type, info.CRC, info.file_size)
+
+
+def part_records(part: ZipPart) -> Iterator[tuple[str | None, int | None, str | None, str | None]]:
+    """(member, record_index, record, error) for every element of a member's JSON array.
+
+    A member that breaks off gives its complete elements and then one 'bad_json' row at the
+    breaking position; one that cannot be unpacked further gives a 'bad_member' row there.
+    """
+    if part.error:
+        yield part.member, 0 if part.member is not None else None, None, part.error
+        return
+    info = zipfile.ZipInfo()
+    info.compress_type, info.CRC, info.compress_size, info.file_size = part.method, part.crc, len(part.data), part.size
+    index = 0
+    try:
+        with zipfile.ZipExtFile(io.BytesIO(part.data), "r", info) as member:
+            for text in json_array_elements(member.read):
+                yield part.member, index, text, None
+                index += 1
+    except BrokenJson as broken:
+        yield part.member, broken.complete, None, "bad_json"
+    except _BAD_MEMBER:
+        yield part.member, index, None, "bad_member"
+
+
+def zip_records(content: bytes) -> Iterator[tuple[str | None, int | None, str | None, str | None]]:
+    """``part_records`` of all members of an archive."""
+    for part in zip_parts(content):
+        yield from part_records(part)
 
 
 def csv_records(content: bytes, columns: list[str]) -> Iterator[tuple[int, list[str | None]]]:

@@ -38,9 +38,10 @@ def rows(df):
 
 
 def outputs(spark, root):
+    events = spark.read.schema(schemas.UNIFIED_EVENTS).parquet(f"{root}/unified_events")
     messages = spark.read.parquet(f"{root}/outbox").select("message_id", "data")
     errors = ingest.read_error_log(spark, f"{root}/error_log").drop("logged_at")
-    return rows(messages), rows(errors)
+    return rows(events.select(*schemas.UNIFIED_EVENT_COLUMNS)), rows(messages), rows(errors)
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_uploaded_files, ingest.backfill_landed_objects])
@@ -49,8 +50,9 @@ def test_overlapping_runs_store_each_upload_once(spark, small_dir, half_dir, job
     want = rows(job(spark, small_dir, whole))
     first = rows(job(spark, half_dir, steps))
     assert 0 < first.total() < want.total()
-    for _ in range(2):  # the second of these finds nothing new
-        assert rows(job(spark, small_dir, steps)) == want
+    assert first + rows(job(spark, small_dir, steps)) == want
+    assert outputs(spark, steps) == outputs(spark, whole)
+    assert job(spark, small_dir, steps).isEmpty()
     assert outputs(spark, steps) == outputs(spark, whole)
 
 
