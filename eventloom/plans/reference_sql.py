@@ -553,3 +553,50 @@ SELECT vendor_product_id, screen, count(*) AS purchases, CAST(sum(proceeds_usd)
 FROM bought b ASOF LEFT JOIN views v ON b.user_id = v.user_id AND b.until > v.event_ts
 GROUP BY 1, 2
 """
+
+SUBSCRIPTION_RENEWAL_CURVE = """
+WITH life AS (
+  SELECT user_id, vendor_product_id AS product, event_name, row_number() OVER (ORDER BY event_ts, event_id) AS place FROM stored_events
+  WHERE user_id IS NOT NULL AND event_name IN ('subscription_started', 'subscription_renewed', 'subscription_expired')
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE event_name = 'subscription_started') OVER (PARTITION BY user_id, product ORDER BY place) AS number FROM life
+),
+grouped AS (
+  SELECT user_id, product, number, count(*) FILTER (WHERE event_name = 'subscription_renewed') AS renewals,
+    coalesce(max(place) FILTER (WHERE event_name = 'subscription_expired') > max(place) FILTER (WHERE event_name <> 'subscription_expired'), false) AS expired
+  FROM numbered WHERE number > 0 GROUP BY 1, 2, 3
+),
+subs AS (SELECT *, expired OR lead(number) OVER (PARTITION BY user_id, product ORDER BY number) IS NOT NULL AS ended FROM grouped),
+steps AS (SELECT product, unnest(range(max(renewals) + 1)) AS n FROM subs GROUP BY 1)
+SELECT s.product AS vendor_product_id, s.n AS renewals, count(*) AS reached,
+  count(*) FILTER (WHERE b.renewals = s.n AND ended) AS ended, count(*) FILTER (WHERE b.renewals = s.n AND NOT ended) AS still_open
+FROM steps s JOIN subs b ON b.product IS NOT DISTINCT FROM s.product AND b.renewals >= s.n GROUP BY 1, 2
+"""
+
+# Who every valid event belongs to. Ids of rows that are no valid events count as evidence too.
+RESOLVE_EVENT_USERS = VALID_EVENTS + """,
+ana_ids AS (
+  SELECT CASE WHEN json_type(jr, '$.user_id') = 'VARCHAR' THEN json_extract_string(jr, '$.user_id') END AS own,
+    CASE WHEN json_type(jr, '$.user_pseudo_id') = 'VARCHAR' THEN json_extract_string(jr, '$.user_pseudo_id') END AS second
+  FROM ana_json WHERE json_type(jr) = 'OBJECT'
+),
+profile_owners AS (
+  SELECT profile_id AS second, min(user_id) AS owner FROM subscription_rows WHERE profile_id IS NOT NULL GROUP BY 1 HAVING count(DISTINCT user_id) = 1
+),
+device_owners AS (SELECT second, min(own) AS owner FROM ana_ids WHERE second IS NOT NULL GROUP BY 1 HAVING count(DISTINCT own) = 1),
+events AS (
+  SELECT 'subscription' AS source, source_file, NULL::VARCHAR AS member, record_index, "Event_Name" AS event_name, ts::TIMESTAMP AS event_ts,
+    user_id AS own, owner, 'profile_id' AS kind
+  FROM sub_flagged LEFT JOIN profile_owners ON profile_id = second WHERE error IS NULL
+  UNION ALL
+  SELECT 'analytics', source_file, member, record_index,
+    CASE WHEN json_type(jr, '$.event_name') = 'VARCHAR' THEN json_extract_string(jr, '$.event_name') END, make_timestamp(micros),
+    CASE WHEN json_type(jr, '$.user_id') = 'VARCHAR' THEN json_extract_string(jr, '$.user_id') END, owner, 'user_pseudo_id'
+  FROM ana_valid LEFT JOIN device_owners
+    ON second = CASE WHEN json_type(jr, '$.user_pseudo_id') = 'VARCHAR' THEN json_extract_string(jr, '$.user_pseudo_id') END
+)
+SELECT source, source_file, member, record_index, event_name, event_ts, coalesce(own, owner) AS user_id,
+  CASE WHEN own IS NOT NULL THEN 'user_id' WHEN owner IS NOT NULL THEN kind END AS found_by
+FROM events
+"""

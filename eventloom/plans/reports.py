@@ -9,6 +9,7 @@ from eventloom import schemas
 from eventloom.functions import records as R
 from eventloom.operators import normalize as N
 from eventloom.operators import profiles as P
+from eventloom.operators import renewals as RN
 from eventloom.operators import reports as RP
 from eventloom.operators import screens as SC
 from eventloom.session import checkpoint_dir, prepare_session
@@ -120,6 +121,13 @@ def screen_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.screen_before_purchase(purchases, views.where("user_id is not null"))
 
 
+def subscription_renewal_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many subscriptions of each product see their first, second and later renewals."""
+    prepare_session(spark)
+    checkpoint_dir(spark)
+    return RN.renewal_curve(read_table(spark, base_dir, "stored_events"))
+
+
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return RP.late_arrival_report(all_events(spark, base_dir))
 

@@ -58,7 +58,7 @@ def write_buckets(rows: DataFrame, root: str, replaced: list[int] | None = None,
     buckets = record[0].buckets if record else buckets
     version = max((r.version for r in record), default=-1) + 1
     folder = uuid.uuid4().hex
-    spread = F.xxhash64(*[c for c in ("source_file", "member", "record_index") if c in rows.columns])
+    spread = F.xxhash64(*[c for c in ("source_file", "member", "record_index", "event_id") if c in rows.columns])
     (rows.withColumns({"bucket": user_bucket(buckets), "_spread": spread}).repartitionByRange("bucket", "user_id", "_spread")
      .sortWithinPartitions("bucket", "user_id").drop("_spread").write.partitionBy("bucket").parquet(f"{root}/rows/{folder}"))
     filled = {r.bucket for r in spark.read.schema("bucket int").parquet(f"{root}/rows/{folder}").distinct().collect()}

@@ -8,7 +8,7 @@ import os
 import pytest
 
 import compare
-from eventloom.plans import events, history, profiles, reference_sql as sql, reports
+from eventloom.plans import events, history, profiles, reference_sql as sql, reports, users
 from eventloom.streaming import jobs as streams
 
 CASES = {
@@ -50,6 +50,8 @@ CASES = {
     "partition_event_table": (profiles.partition_event_table, sql.PARTITION_EVENT_TABLE),
     "cohort_lifetime_value": (reports.cohort_lifetime_value, sql.COHORT_LIFETIME_VALUE),
     "screen_before_purchase": (reports.screen_before_purchase, sql.SCREEN_BEFORE_PURCHASE),
+    "subscription_renewal_curve": (reports.subscription_renewal_curve, sql.SUBSCRIPTION_RENEWAL_CURVE),
+    "resolve_event_users": (users.resolve_event_users, sql.RESOLVE_EVENT_USERS),
     "stream_sessions": (streams.stream_sessions, sql.STREAM_SESSIONS),
     "stream_event_counts_hourly": (streams.stream_event_counts_hourly, sql.STREAM_EVENT_COUNTS_HOURLY),
     "stream_dedupe_messages": (streams.stream_dedupe_messages, sql.STREAM_DEDUPE_MESSAGES),
