@@ -3,8 +3,9 @@
 Fingerprints are compared through an embedding that is cheap to index: each fingerprint
 is cut into 2-bit segments and represented by the segments' bit counts. Two fingerprints
 that differ in d bits differ by at most d in the sum of absolute count differences
-(Manhattan distance), so a grid over the counts finds every pair within reach; pairs that
-meet in a cell are then compared bit by bit.
+(Manhattan distance), so a grid over the counts finds every pair within reach. Of the pairs
+that meet in a cell, those whose counts lie too far apart are passed over; the others are
+compared bit by bit.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from eventloom.llm.components import connected_components
 
 SEGMENTS = 32          # of two bits each
 CELL_ROWS = 512        # fingerprints of one cell that are compared in one piece
+_LOW = np.uint64(0x5555555555555555)  # the lower bit of each segment
 _BITS_AT_ONCE = 65536  # shingles whose bits are counted together
 
 
@@ -65,6 +67,22 @@ def _masks(max_bits: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _spread_counts(fp: np.ndarray) -> np.ndarray:
+    """Every segment's bit count as that many ones, so that two results differ in as many bits as
+    the Manhattan distance of the counts."""
+    low, high = fp & _LOW, (fp >> np.uint64(1)) & _LOW
+    return low | high | ((low & high) << np.uint64(1))
+
+
+def _close(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
+    """Which of the (broadcast) pairs differ in at most ``max_bits`` bits."""
+    close = np.bitwise_count(_spread_counts(a) ^ _spread_counts(b)) <= max_bits
+    at = np.nonzero(close)
+    a, b = np.broadcast_arrays(a, b)
+    close[at] = np.bitwise_count(a[at] ^ b[at]) <= max_bits
+    return close
+
+
 def _linked(cell: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links between the fingerprints of each cell (equal neighbours in ``cell``).
 
@@ -77,12 +95,12 @@ def _linked(cell: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndarray
     left, right = [], []
     for gap in range(1, 16):
         near = np.flatnonzero((cell[gap:] == cell[:-gap]) & small[gap:])
-        near = near[np.bitwise_count(fp[near] ^ fp[near + gap]) <= max_bits]
+        near = near[_close(fp[near], fp[near + gap], max_bits)]
         left.append(fp[near])
         right.append(fp[near + gap])
     for start, size in zip(starts[sizes > 16], sizes[sizes > 16]):
         own = fp[start:start + size]
-        close = np.bitwise_count(own[:, None] ^ own[None, :]) <= max_bits
+        close = _close(own[:, None], own[None, :], max_bits)
         root = np.arange(size)
         while True:
             lower = np.where(close, root[None, :], size).min(axis=1)

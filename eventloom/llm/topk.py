@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 4096  # queries searched in one pass over the vectors
+QUERY_BLOCK = 4096  # queries of one task, about
+SHARD_ROWS = 8192   # vectors of one task, about
 TILE_ROWS = 2048    # vectors multiplied at a time
 
+_NOTHING = pa.table({name: pa.array([], pa.int64()) for name in ("query_id", "vec_id", "score")})
+
 
 def quantized(vectors: DataFrame, scale: int) -> DataFrame:
     """``vec_id, q``: components as floor(scale * x), x taken as double. Vectors that are null,
@@ -47,27 +48,21 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 
-def _search(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    """Each task's k best vectors for every query of one block."""
+def _search(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """The k best vectors of one shard for every query of one block, tile by tile."""
+    ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["q"].combine_chunks())
+    vec, matrix = rows["vec_id"].to_numpy(), _matrix(rows["q"].combine_chunks())
     none = -np.iinfo(np.int64).max  # its negative is a number too
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top_s = np.full((len(ids), k), none)
-        top_i = np.full((len(ids), k), np.iinfo(np.int64).max)
-        for batch in batches:
-            vec, matrix = batch.column(0).to_numpy(), _matrix(batch.column(1))
-            for at in range(0, len(vec), TILE_ROWS):
-                scores = _product(queries, matrix[at:at + TILE_ROWS])
-                tile = np.broadcast_to(vec[at:at + TILE_ROWS], scores.shape)
-                scores[tile == ids[:, None]] = none
-                part = _best(scores, tile, k)
-                top_s, top_i = _best(np.hstack((top_s, part[0])), np.hstack((top_i, part[1])), k)
-        real = top_s > none
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.broadcast_to(ids[:, None], real.shape)[real]), pa.array(top_i[real]), pa.array(top_s[real])],
-            ["query_id", "vec_id", "score"])
-
-    return rows.mapInArrow(search, "query_id long, vec_id long, score long")
+    top_s = np.full((len(ids), k), none)
+    top_i = np.full((len(ids), k), np.iinfo(np.int64).max)
+    for at in range(0, len(vec), TILE_ROWS):
+        scores = _product(asked, matrix[at:at + TILE_ROWS])
+        tile = np.broadcast_to(vec[at:at + TILE_ROWS], scores.shape)
+        scores[tile == ids[:, None]] = none
+        part = _best(scores, tile, k)
+        top_s, top_i = _best(np.hstack((top_s, part[0])), np.hstack((top_i, part[1])), k)
+    real = top_s > none
+    return pa.table({"query_id": np.broadcast_to(ids[:, None], real.shape)[real], "vec_id": top_i[real], "score": top_s[real]})
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataFrame:
@@ -76,22 +71,25 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``.
     Returns ``query_id, rank, vec_id, score`` with ranks from 1, ties to the smaller
     ``vec_id``; a query never finds its own id, and vectors are compared only with vectors of
-    the same length. Queries are searched in blocks: each pass multiplies one bounded block with
-    tiles of all vectors, keeps the best of each task, and merges those lists.
-    Scores must fit a long. Repeated rows each count. Null and broken vectors take no part.
+    the same length. Scores must fit a long. Repeated rows each count. Null, empty and broken
+    vectors take no part.
+
+    Queries are cut into blocks and vectors into shards, both of bounded size. Every block meets every
+    shard in a task of its own, which keeps the best of that shard; those lists are then merged.
     """
-    rows = quantized(vectors, scale)
-    asked = rows.where(is_query)
-    found = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score long")
-    for size in asked.groupBy(F.size("q").alias("n")).count().collect():
-        if not size.n:
-            continue
-        same, blocks = rows.where(F.size("q") == size.n), -(-size["count"] // QUERY_BLOCK)
-        for block in range(blocks):
-            own = (asked.where((F.size("q") == size.n) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block))
-                   .dropDuplicates(["vec_id"]).toArrow())
-            if own.num_rows:
-                own = own.combine_chunks()
-                found = found.union(_search(same, own["vec_id"].to_numpy(), _matrix(own["q"].chunk(0)), k))
+    rows = quantized(vectors, scale).where(F.size("q") > 0).withColumn("length", F.size("q"))
+    asked = rows.where(is_query).dropDuplicates(["vec_id", "length"])
+    blocks = max(1, -(-rows.where(is_query).count() // QUERY_BLOCK))
+    shards = max(1, -(-rows.count() // SHARD_ROWS))
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    # Rows are dealt out in turn, so that copies of one vector spread over the shards too.
+    dealt = rows.withColumns({"shard": F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int"), "block": every(blocks)})
+    asked = asked.withColumns({"block": F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"), "shard": every(shards)})
+    keys = ["length", "block", "shard"]
+    found = asked.groupBy(keys).cogroup(dealt.groupBy(keys)).applyInArrow(
+        lambda own, others: _search(own, others, k) if own.num_rows and others.num_rows else _NOTHING, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,10 @@ from eventloom.session import new_work_dir
 
 CHUNK_BYTES = 16 << 10      # of a payload in chunked transfer framing
 SEGMENT_BYTES = 64 << 10    # of a record's block; longer blocks continue in further records
-ARCHIVE_RECORDS = 4000      # records of one archive file, at most
+ARCHIVE_RECORDS = 1000      # records of one archive file, at most; so it holds some 65 MB unpacked
 REVISIT_BYTES = 1000        # payloads from this size on are stored once
 
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n"
 
 
@@ -75,6 +77,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
         _header("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), F.col("digest")))),
         _header("Payload-Length", F.when(first, F.col("size"))),
         _header("WARC-Refers-To", F.when(first & F.col("revisit"), name(F.col("original")))),
+        _header("WARC-Profile", F.when(first & F.col("revisit"), F.lit(SAME_PAYLOAD))),
         _header("WARC-Segment-Number", F.when(parts, F.col("before") + 1)),
         _header("WARC-Segment-Origin-ID", F.when(~first, name(F.col("page_id")))),
         _header("WARC-Segment-Total-Length", F.when(parts & last, F.col("total"))),
@@ -129,11 +132,11 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
             raw = content.as_py()
-            rows = [(f.get("warc-segment-origin-id", f.get("warc-record-id")), number(f.get("warc-segment-number")) or 1, number(f.get("warc-segment-total-length")),
+            rows = ((f.get("warc-segment-origin-id", f.get("warc-record-id")), number(f.get("warc-segment-number")) or 1, number(f.get("warc-segment-total-length")),
                      f.get("warc-type"), f.get("warc-payload-digest", "").removeprefix("sha1:"), number(f.get("payload-length")), f.get("warc-refers-to"), block)
-                    for f, block in parse_records(gzip.decompress(raw) if raw[:2] == b"\x1f\x8b" else raw)]
-            for at in range(0, len(rows), 500):
-                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows[at:at + 500]), kinds)], names)
+                    for f, block in parse_records(gzip.decompress(raw) if raw[:2] == b"\x1f\x8b" else raw))
+            while part := list(islice(rows, 100)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*part), kinds)], names)
 
 
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

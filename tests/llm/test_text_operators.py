@@ -164,6 +164,7 @@ def test_bpe_equals_the_tokenizer(spark, documents):
 def test_top_k(spark, monkeypatch, tile):
     monkeypatch.setattr(topk, "TILE_ROWS", tile)
     monkeypatch.setattr(topk, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(topk, "SHARD_ROWS", 50)
     rng = np.random.default_rng(2)
     vectors = {i: (rng.integers(-3, 4, 5) / 7).tolist() for i in range(130)}
     odd = [(500, None), (510, [1.0, None, 0.0, 0.0, 0.0]), (520, [float("nan")] * 5), (530, [float("inf")] * 5), (540, [1.0, 2.0]), (541, [1.0, 1.0]), (550, [])]
@@ -178,6 +179,17 @@ def test_top_k(spark, monkeypatch, tile):
     assert topk.top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_counts_bound_the_bits_that_differ():
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 1 << 63, 300, np.uint64)
+    b = a ^ (np.uint64(1) << rng.integers(0, 64, 300, np.uint64)) ^ (np.uint64(1) << rng.integers(0, 64, 300, np.uint64))
+    counts = lambda v: np.array([[(int(x) >> s & 3).bit_count() for s in range(0, 64, 2)] for x in v])
+    distance = np.abs(counts(a) - counts(b)).sum(axis=1)
+    assert (np.bitwise_count(simhash._spread_counts(a) ^ simhash._spread_counts(b)) == distance).all()
+    near = simhash._close(a[:, None], b[None, :], 2)
+    assert near.diagonal().all() and (near == (np.bitwise_count(a[:, None] ^ b[None, :]) <= 2)).all()
+
+
 def test_urls(spark):
     rows = [(i, f"http://m.h{i}.example.net/es/{i}.html") for i in range(40)] + [(50 + i, f"https://h{i}.Example.com/de/{i}?x=/en/") for i in range(40)]
     rows += [(100, "https://WWW.example.com/en/a"), (101, "https://a.www.example.com/en/"), (102, "x://blog.example.com/en/"), (103, "http://com"), (104, "http://notexample.com/en/"),
