@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """For every line the shortest run of lines from it, and the shortest run up to it, that
-    holds ``min_words`` words: ``doc_id, text_id, first, last, mark, content``.
+def _fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
+    """The lines that winnowing selects from every text: ``doc_id, text_id, at, mark, runs``.
 
-    ``mark`` is the smallest line hash in the run (its fingerprint), ``content`` the hash of the
-    whole run. Runs cut short by the beginning or end of the text are left out.
+    Windows are the shortest runs from each line, and up to each line, that hold ``min_words`` words.
+    Each selects its line with the smallest hash, ``mark`` (of equal ones the first), at line ``at``.
+    Equal runs of ``min_words`` words hold equal windows, so they are sure to share a mark. ``runs``
+    has the windows that selected the line: where they begin and end, and their content's hash.
     """
     line = F.btrim("line_text", F.lit(" \t\r\f\v"))
     lines = (docs.select("doc_id", "text_id", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
@@ -22,27 +23,29 @@ def _windows(docs: DataFrame, min_words: int) -> DataFrame:
     text = Window.partitionBy("doc_id", "text_id")
     lines = lines.withColumn("upto", F.sum("n").over(text.orderBy("line"))).withColumn("since", F.col("upto") - F.col("n"))
 
-    def run(frame) -> Column:
+    def window(frame) -> Column:
         return F.struct(F.min("line").over(frame).alias("first"), F.max("line").over(frame).alias("last"),
                         (F.max("upto").over(frame) - F.min("since").over(frame)).alias("words"),
-                        F.min("hash").over(frame).alias("mark"),
+                        F.min(F.struct("hash", "line")).over(frame).alias("least"),
                         F.xxhash64(F.collect_list("hash").over(frame)).alias("content"))
 
-    onward = run(text.orderBy("since").rangeBetween(0, min_words - 1))
-    back = run(text.orderBy("upto").rangeBetween(1 - min_words, 0))
+    onward = window(text.orderBy("since").rangeBetween(0, min_words - 1))
+    back = window(text.orderBy("upto").rangeBetween(1 - min_words, 0))
     return (lines.select("doc_id", "text_id", onward.alias("onward"), back.alias("back"))
             .select("doc_id", "text_id", F.inline(F.array_distinct(F.array("onward", "back"))))
-            .where(F.col("words") >= min_words).drop("words"))
+            .where(F.col("words") >= min_words)
+            .groupBy("doc_id", "text_id", F.col("least.line").alias("at"), F.col("least.hash").alias("mark"))
+            .agg(F.collect_set(F.struct("first", "last", "content")).alias("runs")))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Find every run of whole lines, ``min_words`` words or longer, that occurred earlier.
 
-    Earlier means in a smaller ``doc_id``, or further up in the same document. The smallest line
-    hash of a window is its fingerprint; only windows whose fingerprint and content occur again
-    are joined, with the first of their kind. Neighbouring windows of a match overlap, so together
-    they extend it to both ends. Blank lines are no part of a match, and white space around a
-    line is ignored.
+    Earlier means in a smaller ``doc_id``, or further up in the same document. Winnowing selects
+    lines as fingerprints; only those that are selected at several places are followed up. From
+    there, matches grow both ways: each window around such a line is joined with the first one of
+    equal content, and windows that overlap make up the whole repeated run. Blank lines are no
+    part of a match, and white space around a line is ignored.
 
     Returns the columns of ``docs`` (``doc_id``, ``text`` and any others) and ``repeated``: the
     numbers of the lines to delete, from 0; a column of that name is replaced. A null ``doc_id``
@@ -50,11 +53,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     in ``doc_id`` and ``text`` are one document; they get the same result.
     """
     rows = docs.select(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text", F.struct(*[c for c in docs.columns if c != "repeated"]).alias("row"))
-    windows = _windows(rows, min_words).checkpoint()
+    selected = _fingerprints(rows, min_words).checkpoint()
+
+    def several(groups, place: Column) -> DataFrame:
+        return groups.agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin <> latest").drop("latest")
+
+    shared = several(selected.groupBy("mark"), F.struct("doc_id", "text_id", "at")).drop("origin")
+    runs = selected.join(shared, "mark").select("doc_id", "text_id", "mark", F.inline("runs"))
     place = F.struct("doc_id", "text_id", "first")
-    origins = (windows.groupBy("mark", "content").agg(F.min(place).alias("origin"), F.max(place).alias("latest"))
-               .where("origin <> latest").drop("latest"))
-    gone = (windows.join(origins, ["mark", "content"]).where(place > F.col("origin"))
+    origins = several(runs.groupBy("mark", "content"), place)
+    gone = (runs.join(origins, ["mark", "content"]).where(place > F.col("origin"))
             .select("doc_id", "text_id", F.explode(F.sequence("first", "last")).alias("line"))
             .groupBy(F.col("doc_id").alias("id"), F.col("text_id").alias("of")).agg(F.collect_set("line").alias("repeated")))
     return (rows.join(gone, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_id") == F.col("of")), "left")

@@ -307,6 +307,27 @@ def test_short_benchmark_items(spark):
     assert got == {(1, 7, 0, 3, 12), (None, 7, 0, 0, 9), (2, 8, 0, 0, 2)}
 
 
+def test_repeated_lines_match_brute_force(spark):
+    rng = np.random.default_rng(11)
+    kinds = [" ".join(f"w{i}" for _ in range(1 + i % 4)) for i in range(6)]
+    passage = [kinds[i] for i in rng.integers(0, 6, 14)]
+    texts = {}
+    for doc in range(60):
+        own, start = [kinds[i] for i in rng.integers(0, 6, rng.integers(0, 12))], rng.integers(0, 10)
+        texts[doc] = own + passage[start:start + rng.integers(0, 14)] + own[:3]
+    size = lambda run: sum(len(line.split()) for line in run)
+    seen, want = set(), {}
+    for doc, text in texts.items():
+        want[doc] = set()
+        for i in range(len(text)):
+            runs = {j: tuple(text[i:j]) for j in range(i + 1, len(text) + 1) if size(text[i:j]) >= 9}
+            want[doc].update(line for j, run in runs.items() if run in seen for line in range(i, j))
+            seen.update(runs.values())
+    docs = spark.createDataFrame([(doc, "\n".join(text)) for doc, text in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: set(r.repeated) for r in lines.repeated_lines(docs, 9).collect()} == want
+    assert sum(map(len, want.values())) > 100
+
+
 def test_white_space_around_repeated_lines(spark):
     passage = [f"line {i} has seven words in it" for i in range(10)]
     odd = "\n".join(f"\t{x} \r" for x in passage)
