@@ -77,6 +77,8 @@ def _spread_counts(fp: np.ndarray) -> np.ndarray:
 def _close(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
     """Which of the (broadcast) pairs differ in at most ``max_bits`` bits."""
     close = np.bitwise_count(_spread_counts(a) ^ _spread_counts(b)) <= max_bits
+    if np.count_nonzero(close) * 16 > close.size:  # picking out so many pairs costs more than comparing all
+        return close & (np.bitwise_count(a ^ b) <= max_bits)
     at = np.nonzero(close)
     a, b = np.broadcast_arrays(a, b)
     close[at] = np.bitwise_count(a[at] ^ b[at]) <= max_bits
