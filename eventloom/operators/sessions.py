@@ -1,15 +1,12 @@
 """User sessions: runs of activity separated by more than a gap of inactivity.
 
-Sessionizing needs each user's events in time order. Instead of one window over a
-user's whole history (one task per user, which a load-test user would swamp),
-events are cut into time buckets: gaps are found inside each (user, bucket) with a
-window, the previous bucket's last event time is carried in from a small
-per-bucket table, and session numbers are offset by the session starts of earlier
-buckets. Every window runs over one user-bucket or over a user's bucket summary.
+Events of a user that lie in one stretch of time as long as the gap always share a session. So
+events are first summed up per user and stretch, which combines them before they leave a task,
+and only these intervals are put in time order: a load-test user weighs no more than anyone who is
+always active.
 
-Sessions are also kept as intervals: merging two sets of sessions whose intervals
-overlap or lie within the gap gives the sessions of the union of their events,
-which is how a stream folds late events into stored sessions.
+Merging two sets of intervals that overlap or lie within the gap gives the sessions of the union of
+their events, which is how a stream folds late events into stored sessions.
 """
 
 from __future__ import annotations
@@ -18,45 +15,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GAP_SECONDS = 1800
-BUCKET_SECONDS = 3600
 
 
-def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def activity_intervals(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Events (user_id, event_ts; nulls are ignored) summed up as intervals that no session splits:
+    user_id, session_start, session_end, events."""
+    micros, stretch = F.unix_micros("event_ts"), max(gap_seconds * 1_000_000, 1)
+    return (events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+            .select("user_id", "event_ts", F.call_function("div", micros, F.lit(stretch)).alias("stretch"), (micros < 0).alias("before_1970"))
+            .groupBy("user_id", "stretch", "before_1970")
+            .agg(F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"), F.count(F.lit(1)).alias("events"))
+            .drop("stretch", "before_1970"))
+
+
+def sessionize(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """events: user_id, event_ts (null users are ignored). One row per session:
     user_id, session_index (from 1), session_start, session_end, events."""
-    gap = gap_seconds * 1_000_000
-    ev = (events.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-          .select("user_id", F.unix_micros("event_ts").alias("t"))
-          .withColumn("bucket", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000))))
-    buckets = ev.groupBy("user_id", "bucket").agg(F.max("t").alias("last_t"))
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    carried = buckets.select("user_id", "bucket", F.lag("last_t").over(by_bucket).alias("carry_t"))
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
-    flagged = (ev.join(carried, ["user_id", "bucket"])
-               .withColumn("prev_t", F.coalesce(F.lag("t").over(in_bucket), F.col("carry_t")))
-               .withColumn("start", (F.col("prev_t").isNull() | (F.col("t") - F.col("prev_t") > gap)).cast("int")))
-    starts = flagged.groupBy("user_id", "bucket").agg(F.sum("start").alias("starts"))
-    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.select("user_id", "bucket", F.coalesce(F.sum("starts").over(before), F.lit(0)).alias("offset"))
-    # Among equal times the session start counts first.
-    running = (Window.partitionBy("user_id", "bucket").orderBy("t", F.desc("start"))
-               .rowsBetween(Window.unboundedPreceding, 0))
-    numbered = (flagged.join(offsets, ["user_id", "bucket"])
-                .withColumn("session_index", (F.col("offset") + F.sum("start").over(running)).cast("bigint")))
-    return (numbered.groupBy("user_id", "session_index")
-            .agg(F.timestamp_micros(F.min("t")).alias("session_start"),
-                 F.timestamp_micros(F.max("t")).alias("session_end"),
-                 F.count(F.lit(1)).alias("events")))
+    return merge_intervals(activity_intervals(events, gap_seconds), gap_seconds)
 
 
 def merge_intervals(sessions: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Merge session intervals (user_id, session_start, session_end, events) that overlap
     or lie within the gap; returns the merged sessions numbered from 1 per user."""
-    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
     w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
     prior_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     flagged = sessions.withColumn(
-        "start", (prior_end.isNull() | (F.col("session_start") > prior_end + gap)).cast("int"))
+        "start", (prior_end.isNull() | (F.unix_micros("session_start") - F.unix_micros(prior_end) > gap_seconds * 1_000_000)).cast("int"))
     grouped = flagged.withColumn("group", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return (grouped.groupBy("user_id", "group")
             .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
