@@ -176,9 +176,9 @@ def stream_active_users_approx(spark: SparkSession, base_dir: str, out_root: str
 def stream_sessions(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Thirty-minute-gap sessions kept current as records stream in, late ones included.
 
-    Stored sessions are intervals; each micro-batch sessionizes its own events and
-    merges them with the stored sessions of the users it touches (overlapping or
-    near intervals join, as the events behind them would). Version ``batch_id`` is
+    Stored sessions are intervals; each micro-batch sums up its own events as intervals and
+    merges them with the stored ones (overlapping or near intervals join, as the events
+    behind them would; other sessions stay as they are). Version ``batch_id`` is
     computed from version ``batch_id - 1`` only, so a replayed batch rewrites the same
     version.
     """
@@ -189,19 +189,13 @@ def stream_sessions(spark: SparkSession, base_dir: str, out_root: str | None = N
 
     def batch(df: DataFrame, batch_id: int) -> None:
         session = df.sparkSession
-        fresh = SS.sessionize(df).drop("session_index")
+        fresh = SS.activity_intervals(df)
         try:
             stored = session.read.parquet(f"{store}/version={batch_id - 1}")
         except AnalysisException:
             stored = None
-        if stored is None:
-            merged = SS.merge_intervals(fresh)
-        else:
-            touched = fresh.select("user_id").distinct()
-            kept = stored.join(touched, "user_id", "left_anti")
-            redo = stored.join(touched, "user_id", "left_semi").drop("session_index").unionByName(fresh)
-            merged = kept.unionByName(SS.merge_intervals(redo))
-        merged.write.mode("overwrite").parquet(f"{store}/version={batch_id}")
+        known = fresh if stored is None else stored.drop("session_index").unionByName(fresh)
+        SS.merge_intervals(known).write.mode("overwrite").parquet(f"{store}/version={batch_id}")
 
     run_until_caught_up(events.writeStream.foreachBatch(batch), f"{root}/_checkpoint")
     return T.read_latest(spark, store).select("user_id", "session_index", "session_start", "session_end", "events")
