@@ -108,20 +108,21 @@ def incremental_profile_build(spark: SparkSession, base_dir: str, work_root: str
 
 def identity_stitching(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of user, billing profile and analytics pseudo ids linked by any chain."""
+    checkpoint_dir(spark)
     rows = _read(spark, base_dir, "subscription_rows")
-    records = _read(spark, base_dir, "analytics_records").withColumn("parsed", R.parse_record(F.col("record")))
-    objects = records.where(R.is_json_object(F.col("record"), F.col("parsed")))
-    user = R.json_string_field(F.col("parsed"), "$.user_id")
-    pseudo = R.json_string_field(F.col("parsed"), "$.user_pseudo_id")
-    ids = objects.select(user.alias("u"), pseudo.alias("p"))
-    nodes = (rows.where(F.col("user_id").isNotNull()).select(ID.node(ID.USER, F.col("user_id")).alias("n"))
-             .unionByName(rows.where(F.col("profile_id").isNotNull()).select(ID.node(ID.PROFILE, F.col("profile_id")).alias("n")))
-             .unionByName(ids.where(F.col("u").isNotNull()).select(ID.node(ID.USER, F.col("u")).alias("n")))
-             .unionByName(ids.where(F.col("p").isNotNull()).select(ID.node(ID.PSEUDO, F.col("p")).alias("n"))))
-    edges = (rows.where(F.col("user_id").isNotNull() & F.col("profile_id").isNotNull())
-             .select(ID.node(ID.USER, F.col("user_id")).alias("a"), ID.node(ID.PROFILE, F.col("profile_id")).alias("b"))
-             .unionByName(ids.where(F.col("u").isNotNull() & F.col("p").isNotNull())
-                          .select(ID.node(ID.USER, F.col("u")).alias("a"), ID.node(ID.PSEUDO, F.col("p")).alias("b"))))
+    records = N.check_analytics_records(_read(spark, base_dir, "analytics_records"))
+    objects = records.where(~F.col("error").eqNullSafe("bad_json"))
+    # Each pair of ids is kept once and stored, so that no later step parses a record again.
+    pairs = (rows.select(F.col("user_id").alias("u"), F.col("profile_id").alias("other"), F.lit(ID.PROFILE).alias("kind"))
+             .unionByName(objects.select(R.json_string_field(F.col("parsed"), "$.user_id").alias("u"),
+                                         R.json_string_field(F.col("parsed"), "$.user_pseudo_id").alias("other"),
+                                         F.lit(ID.PSEUDO).alias("kind")))
+             .distinct().checkpoint())
+    user = ID.node(ID.USER, F.col("u"))
+    other = F.when(F.col("kind") == ID.PROFILE, ID.node(ID.PROFILE, F.col("other"))).otherwise(ID.node(ID.PSEUDO, F.col("other")))
+    nodes = (pairs.where(F.col("u").isNotNull()).select(user.alias("n"))
+             .unionByName(pairs.where(F.col("other").isNotNull()).select(other.alias("n"))))
+    edges = pairs.where(F.col("u").isNotNull() & F.col("other").isNotNull()).select(user.alias("a"), other.alias("b"))
     return ID.connected_components(nodes, edges)
 
 
