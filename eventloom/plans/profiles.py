@@ -92,7 +92,9 @@ def _valid_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def enriched_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid events stamped with their user's stored profile columns (not yet written)."""
-    return S.enrich(_valid_events(spark, base_dir), _snapshot(spark, base_dir))
+    # Writers sample the rows to find their ranges. Dealt out here, events are not parsed again for that.
+    events = _valid_events(spark, base_dir).repartition("source_file", "member", "record_index")
+    return S.enrich(events, _snapshot(spark, base_dir))
 
 
 def enrich_events(spark: SparkSession, base_dir: str, output_root: str | None = None) -> DataFrame:
