@@ -159,8 +159,9 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     """Keep one event per set of copies: the one with the smallest lineage.
 
     Billing copies agree on every billing field; analytics copies have parameters that are equal
-    as JSON, however numbers and characters are spelled. Events are grouped by a hash of that
-    content, so only the hash and one event of each group leave a task.
+    as JSON, however numbers and characters are spelled. Events are dealt out by a hash of that
+    content before they are grouped: grouping sorts whole events, and a task that reads a file
+    has far more of them than one that gets its share of the hashes.
     """
     lineage = ["source_file", "member", "record_index"]
     rest = [c for c in schemas.UNIFIED_EVENT_COLUMNS if c not in lineage]
@@ -168,7 +169,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     key = F.when(F.col("source") == "analytics", parameters).otherwise(
         F.to_json(F.struct(*[F.col(c) for c in BILLING_COPY_KEY]), {"ignoreNullFields": "false"}))
     keyed = events.withColumn("_key", F.sha2(F.coalesce(key, F.lit("")), 256))
-    first = keyed.groupBy("source", "_key").agg(
+    first = keyed.repartition("source", "_key").groupBy("source", "_key").agg(
         F.min(F.struct(*[F.col(c) for c in lineage + rest if c != "source"])).alias("e"))
     return first.select("source", *[F.col(f"e.{c}").alias(c) for c in schemas.UNIFIED_EVENT_COLUMNS if c != "source"]) \
         .select(*schemas.UNIFIED_EVENT_COLUMNS)
