@@ -23,7 +23,8 @@ from eventloom.llm.columns import utf8
 
 SEED = 16                  # bytes of a seed
 CHUNK_BYTES = 6 << 20      # text whose seeds are found at a time
-BUCKET_BYTES = 6 << 20     # text per bucket, on average
+BUCKET_BYTES = 6 << 20     # text per bucket, on average, of a corpus up to 1 GB
+LARGEST_BUCKET = 24 << 20  # text per bucket of very large ones
 SLICE_BYTES = 6 << 20      # seed surroundings whose strings are ordered at a time
 CROWD = 1 << 14            # occurrences from which a seed's strings are dealt out one by one
 NO_ID = np.iinfo(np.int64).max  # stands for a null doc_id, which no document precedes
@@ -83,12 +84,14 @@ def _seeds(hashes: _Hashes, offsets: np.ndarray, length: int) -> tuple[np.ndarra
     if not len(long):
         return (np.empty(0, np.int64),) * 4
     total = int(offsets[-1])
-    low = (hashes.of(slice(0, total - SEED + 1), slice(SEED, total + 1)) >> np.uint64(32)).astype(np.uint32)
-    at, span, width = np.arange(len(low), dtype=np.int32), 1, length - SEED + 1
+    # Half of a seed's hash with its place below it: the minimum is the first of the smallest hashes.
+    low = hashes.of(slice(0, total - SEED + 1), slice(SEED, total + 1)) & np.uint64(0xFFFFFFFF << 32)
+    low |= np.arange(len(low), dtype=np.uint64)
+    span, width = 1, length - SEED + 1
     while span < width:
         step = min(span, width - span)
-        later = low[step:] < low[:-step]
-        low, at, span = np.where(later, low[step:], low[:-step]), np.where(later, at[step:], at[:-step]), span + step
+        low, span = np.minimum(low[step:], low[:-step]), span + step
+    at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     string = _ranges(offsets[long], sizes[long])
     doc, seed = np.repeat(long, sizes[long]), at[string]
     first = np.flatnonzero(np.concatenate(([True], (seed[1:] != seed[:-1]) | (doc[1:] != doc[:-1]))))
@@ -185,9 +188,12 @@ def _shared_lists(lists: list[bytes], crowd: int) -> list[tuple[bytes, bytes]]:
     ones that occur ``crowd`` times or more in all lists."""
     own = [np.frombuffer(x, np.uint32, len(x) // 6) for x in lists]
     counts = [np.frombuffer(x, np.uint16, offset=len(x) // 6 * 4) for x in lists]
-    seeds, counts = _summed(np.concatenate(own), np.concatenate(counts))
-    shared, crowded = seeds[counts > 1], seeds[counts >= max(2, crowd)]
-    return [(x[np.isin(x, shared)].tobytes(), x[np.isin(x, crowded)].tobytes()) for x in own]
+    # All lists are looked up at once: their number grows with the corpus, and so would the work for each.
+    every = np.concatenate(own)
+    seeds, sums = _summed(every, np.concatenate(counts))
+    often = sums[np.searchsorted(seeds, every)]
+    cuts = np.cumsum([0, *map(len, own)])
+    return [(x[n > 1].tobytes(), x[n >= max(2, crowd)].tobytes()) for x, n in ((x, often[a:b]) for x, a, b in zip(own, cuts, cuts[1:]))]
 
 
 def _crowded(hashes: _Hashes, begins: np.ndarray, record: dict[str, np.ndarray], length: int) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
@@ -262,6 +268,15 @@ def _repeats(record: dict[str, np.ndarray], data: np.ndarray, length: int) -> It
         yield _merged({"doc": doc[gone], "text": record["text"][of][gone], "start": place, "end": place + length})
 
 
+def bucket_count(size: int) -> int:
+    """Buckets for ``size`` bytes of text.
+
+    Every part of the corpus writes to every bucket. Buckets grow with the root of the corpus, so
+    that the number of these messages grows as the corpus does, not with its square.
+    """
+    return int(size // min(max(BUCKET_BYTES, BUCKET_BYTES * (size / (1 << 30)) ** 0.5), LARGEST_BUCKET)) + 7
+
+
 def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) -> DataFrame:
     """Remove every byte of a ``length``-byte string that also starts in a smaller ``doc_id``.
 
@@ -277,7 +292,7 @@ def repeated_passages(docs: DataFrame, length: int = 50, crowd: int = CROWD) ->
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),)
     texts = texts.withColumn("text_id", F.crc32("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 7
+    buckets = bucket_count(size)
     seed_lists, shared_lists = "bucket long, part long, seeds binary", "part long, bucket long, seeds binary, crowded binary"
     records = "bucket long, records binary, spans binary"
 
