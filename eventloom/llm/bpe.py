@@ -42,7 +42,8 @@ class Codec:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.ranks = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.pairs = [(self.ids[a], self.ids[b]) for a, b in pairs]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # chunks of text
+        self.words: dict[str, bytes] = {}  # the words that chunks are split into
 
     def merge(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word."""
@@ -94,14 +95,14 @@ class Codec:
     def learn(self, chunks: set[str]) -> None:
         """Encode chunks of text (without spaces) that are not known yet."""
         cut = {chunk: [piece for piece, _ in self.split(chunk)] for chunk in chunks}
-        words = list({piece for pieces in cut.values() for piece in pieces})
-        ids = {word: np.array(own, np.int32).tobytes() for word, own in zip(words, self.merge(words))}
-        self.known.update({chunk: b"".join(map(ids.__getitem__, pieces)) for chunk, pieces in cut.items()})
+        words = list({piece for pieces in cut.values() for piece in pieces}.difference(self.words))
+        self.words.update({word: np.array(own, np.int32).tobytes() for word, own in zip(words, self.merge(words))})
+        self.known.update({chunk: b"".join(map(self.words.__getitem__, pieces)) for chunk, pieces in cut.items()})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts; special tokens written in a text keep their own id."""
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known, self.words = {}, {}
         out = []
         for text in texts:
             ids = []
