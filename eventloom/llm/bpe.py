@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with a public tokenizer's vocabulary.
 
 The vocabulary, its text normalization and its word splitting come from the tokenizer's
-file; the merges run here. All new words of a batch are merged together over one index from
-symbol pairs to their positions: pairs are taken in ascending rank, every position of a pair
-is merged, and only the neighbouring pairs' position lists change.
+file; the merges run here. All new words of a batch are merged together over one index of the
+symbol pairs at their positions: in each step every word merges its pair of lowest rank, at all
+its positions, and only the pairs beside a merge are looked up anew. Very long words would take
+many steps; their pairs are taken one by one in ascending rank.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-KNOWN_WORDS = 400_000  # encoded words that a Python worker remembers; then it starts anew
+KNOWN_WORDS = 400_000  # encoded words that a Python worker remembers; then it keeps those of its latest texts
+BLOCK_CHARS = 1 << 21  # about as much text is encoded at once
+SPLIT_CHUNKS = 1000  # chunks that are split into words by one call
+LONG_WORD = 200
+GAP = -1  # stands between words, where no pair merges
+NO_MERGE = np.iinfo(np.int64).max
 
 
 class Codec:
@@ -42,11 +49,56 @@ class Codec:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.ranks = {(self.ids[a], self.ids[b]): (rank, self.ids[a + b]) for rank, (a, b) in enumerate(pairs)}
         self.pairs = [(self.ids[a], self.ids[b]) for a, b in pairs]
-        self.known: dict[str, bytes] = {}  # chunks of text
+        self.merged = np.array([self.ids[a + b] for a, b in pairs], np.int64)
+        keys = np.array([(a << 32) + b for a, b in self.ranks], np.int64)
+        self.keys = np.append(np.sort(keys), NO_MERGE)
+        self.key_ranks = np.append(np.array([rank for rank, _ in self.ranks.values()], np.int64)[np.argsort(keys)], NO_MERGE)
+        self.blanks = [c for c in "\t\n\r" if self.normalize(f"a{c}b") == "a b"]
+        self.special_ids = {token: np.array([i], np.int32).tobytes() for token, i in self.special.items()}
+        self.known: dict[str, bytes] = dict(self.special_ids)  # chunks of text
         self.words: dict[str, bytes] = {}  # the words that chunks are split into
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """Token ids of each word."""
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of symbols."""
+        keys = (left << 32) + right
+        places = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[places] == keys, self.key_ranks[places], NO_MERGE)
+
+    def merge(self, words: list[str]) -> dict[str, bytes]:
+        """Token ids of each word, as 32-bit numbers."""
+        long = [word for word in words if len(word) > LONG_WORD]
+        found = {word: np.array(own, np.int32).tobytes() for word, own in zip(long, self.merge_long(long))}
+        words = [word for word in words if len(word) <= LONG_WORD]
+        symbols = [GAP]
+        for word in words:
+            symbols += [*map(self.ids.__getitem__, word[:-1]), self.ids[word[-1] + self.suffix], GAP]
+        symbols, numbers = np.array(symbols, np.int64), np.arange(len(words))
+        ranks = np.append(self.ranks_of(symbols[:-1], symbols[1:]), NO_MERGE)
+        while len(numbers):
+            starts = np.flatnonzero(symbols == GAP)  # of each word; the last gap ends the last word
+            sizes = np.diff(starts)
+            lowest = np.minimum.reduceat(ranks, starts[:-1])
+            done = lowest == NO_MERGE
+            if done.any():
+                of_done = np.append(np.repeat(done, sizes), False)
+                ids = symbols[of_done]
+                data, ends = ids[ids != GAP].astype(np.int32).tobytes(), np.cumsum(sizes[done] - 1) * 4
+                found.update({words[n]: data[a:b] for n, a, b in zip(numbers[done].tolist(), [0, *ends.tolist()], ends.tolist())})
+                symbols, ranks, numbers, sizes, lowest = symbols[~of_done], ranks[~of_done], numbers[~done], sizes[~done], lowest[~done]
+            hits = np.flatnonzero(ranks[:-1] == np.repeat(lowest, sizes))
+            # Equal pairs may overlap, as in aaa: then the first, third and so on of them merge.
+            order = np.arange(len(hits))
+            first = np.maximum.accumulate(np.where(np.diff(hits, prepend=-2) > 1, order, 0))
+            hits = hits[(order - first) % 2 == 0]
+            symbols[hits] = self.merged[ranks[hits]]
+            symbols, ranks = np.delete(symbols, hits + 1), np.delete(ranks, hits + 1)
+            hits -= np.arange(len(hits))
+            for left in (hits - 1, hits):
+                ranks[left] = self.ranks_of(symbols[left], symbols[left + 1])
+        return found
+
+    def merge_long(self, words: list[str]) -> list[list[int]]:
+        """Token ids of each word, by an index from pairs to their positions."""
         symbols, word_of, following, before = [], [], [], []
         for number, word in enumerate(words):
             first = len(symbols)
@@ -92,29 +144,41 @@ class Codec:
                 out[number].append(symbol)
         return out
 
-    def learn(self, chunks: set[str]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         """Encode chunks of text (without spaces) that are not known yet."""
-        cut = {chunk: [piece for piece, _ in self.split(chunk)] for chunk in chunks}
-        words = list({piece for pieces in cut.values() for piece in pieces}.difference(self.words))
-        self.words.update({word: np.array(own, np.int32).tobytes() for word, own in zip(words, self.merge(words))})
-        self.known.update({chunk: b"".join(map(self.words.__getitem__, pieces)) for chunk, pieces in cut.items()})
+        names, counts = [], []
+        for i in range(0, len(chunks), SPLIT_CHUNKS):
+            plain = list(map(self.normalize, chunks[i:i + SPLIT_CHUNKS]))
+            words = self.split(" ".join(plain))
+            names += [word for word, _ in words]
+            ends = list(accumulate(len(chunk) + 1 for chunk in plain))
+            counts += np.bincount(np.searchsorted(ends, [start for _, (start, _) in words], "right"), minlength=len(plain)).tolist()
+        self.words.update(self.merge(list(set(names).difference(self.words))))
+        coded = map(self.words.__getitem__, names)
+        self.known.update({chunk: b"".join(islice(coded, count)) for chunk, count in zip(chunks, counts)})
+
+    def chunks(self, text: str) -> list[str]:
+        """The text cut at spaces; special tokens written in it stand alone."""
+        out = []
+        for piece in self.special_split.split(text) if self.special_split else [text]:
+            if piece in self.special:
+                out.append(piece)
+            else:
+                for blank in self.blanks:
+                    piece = piece.replace(blank, " ")
+                out += piece.split(" ")
+        return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts; special tokens written in a text keep their own id."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.words = {}, {}
         out = []
-        for text in texts:
-            ids = []
-            for piece in self.special_split.split(text) if self.special_split else [text]:
-                if piece in self.special:
-                    ids.append(np.array([self.special[piece]], np.int32).tobytes())
-                else:
-                    chunks = self.normalize(piece).split(" ")
-                    if new := set(chunks).difference(self.known):
-                        self.learn(new)
-                    ids += map(self.known.__getitem__, chunks)
-            out.append(np.frombuffer(b"".join(ids), np.int32))
+        for _, block in groupby(zip(accumulate(map(len, texts)), texts), lambda placed: placed[0] // BLOCK_CHARS):
+            cut = [self.chunks(text) for _, text in block]
+            used = set().union(*cut)
+            self.learn(list(used.difference(self.known)))
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32) for chunks in cut]
+            if len(self.known) > KNOWN_WORDS:
+                self.known, self.words = self.special_ids | {chunk: self.known[chunk] for chunk in used}, {}
         return out
 
     def decode(self, ids: np.ndarray) -> str:
