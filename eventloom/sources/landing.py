@@ -20,6 +20,8 @@ from eventloom import schemas
 from eventloom.sources import unpack
 
 BATCH_ROWS = 8192
+BATCH_CHARS = 1 << 21  # a batch of records ends with the one that reaches so much text
+BATCH_BYTES = 4 << 20  # of files, and of the records read from them, that a Python worker gets at once
 
 CSV_ROWS = schemas.SUBSCRIPTION_ROWS
 
@@ -55,18 +57,25 @@ def _tasks(objects: DataFrame) -> int:
 
 
 def _spread(objects: DataFrame) -> DataFrame:
-    """Spread objects over tasks before unpacking: one stored partition may hold many files."""
+    """Spread objects over tasks before unpacking: one stored partition may hold many files.
+
+    Files are large rows, so Python workers get them in small batches; otherwise their memory
+    would grow with the number of files per task.
+    """
+    objects.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return objects.repartition(_tasks(objects), "path")
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     buffer: list[tuple] = []
+    chars = 0
     for row in rows:
         buffer.append(row)
-        if len(buffer) >= BATCH_ROWS:
+        chars += sum(len(value) for value in row if type(value) is str)
+        if len(buffer) >= BATCH_ROWS or chars >= BATCH_CHARS:
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*buffer), schema)],
                                              schema=schema)
-            buffer = []
+            buffer, chars = [], 0
     if buffer:
         yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*buffer), schema)],
                                          schema=schema)

@@ -6,6 +6,9 @@ import io
 import json
 import zipfile
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from eventloom import schemas
 from eventloom.operators import ingest as I
 from eventloom.operators import trim as TR
@@ -95,3 +98,16 @@ def test_trim_by_bytes(spark):
                                     schemas.ANALYTICS_RECORDS)
     for budget, kept in [(100, 2), (80, 2), (39, 0), (120, 3)]:
         assert TR.trim_records_by_bytes(records, budget, block_size=2).count() == kept
+
+
+def test_workers_get_and_give_small_batches(spark):
+    """Forty made-up files of one megabyte each do not reach a Python worker together."""
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows], pa.int64())], ["files"])
+
+    files = spark.range(40).select(F.col("id").cast("string").alias("path"), F.repeat(F.lit("x"), 1 << 20).cast("binary").alias("content"))
+    taken = [r.files for r in L._spread(files).coalesce(1).mapInArrow(sizes, "files long").collect()]
+    assert sum(taken) == 40 and max(taken) <= 5
+    given = L._batches((("a", "m", i, "x" * (1 << 20), None) for i in range(9)), L._ZIP_ARROW)
+    assert [batch.num_rows for batch in given] == [2, 2, 2, 2, 1]
